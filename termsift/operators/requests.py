@@ -34,3 +34,17 @@ def most_requested_text(requests: DataFrame) -> str | None:
     """The stripped, non-blank text found in most requests (ties: smallest text)."""
     top = popular_queries(requests, 1).collect()
     return top[0]["query_text"] if top else None
+
+
+def hourly_volume(requests: DataFrame, late_after_seconds: int = 3600) -> DataFrame:
+    """``(hour_start, n_requests, n_blank, n_late)`` per UTC hour of ``requested_at``."""
+    blank = F.coalesce(strip_query("query_text"), F.lit("")) == F.lit("")
+    late = (F.unix_micros("received_at") - F.unix_micros("requested_at")) > F.lit(late_after_seconds * 1_000_000)
+    return (
+        requests.groupBy(F.date_trunc("hour", "requested_at").alias("hour_start"))
+        .agg(
+            F.count(F.lit(1)).alias("n_requests"),
+            F.sum(blank.cast("bigint")).alias("n_blank"),
+            F.sum(late.cast("bigint")).alias("n_late"),
+        )
+    )

@@ -11,13 +11,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termsift.functions.text import split_lines
+from termsift.operators import answers as an
+from termsift.operators import approx as ap
+from termsift.operators import changes as ch
+from termsift.operators import collections as co
+from termsift.operators import documents as dm
 from termsift.operators import index as ix
+from termsift.operators import judgments as jd
 from termsift.operators import requests as rq
+from termsift.operators import vocabulary as vb
 from termsift.operators import retrieval as rt
 from termsift.operators.ranking import top_rows
 from termsift.plans import corpus as cp
 from termsift.plans.catalog import table
 from termsift.sources import corpus as src
+from termsift.sources import results as rs
 
 
 def listing(spark: SparkSession, folder: str) -> DataFrame:
@@ -131,3 +140,273 @@ def popular_queries(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
 def query_term_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """How many distinct terms of the most requested query each match holds."""
     return rt.query_term_coverage(tfidf_index(spark, folder), most_requested_query(spark, folder))
+
+
+
+# -- documents and vocabulary -------------------------------------------------
+
+
+def _real_lines(files: DataFrame) -> DataFrame:
+    """``(doc_id, text)`` lines of file content, without the row given to silent documents."""
+    return src.file_texts(files).select("doc_id", F.explode(split_lines("text")).alias("text"))
+
+
+def document_lengths(spark: SparkSession, folder: str) -> DataFrame:
+    """``(doc_id, n_lines, n_tokens, n_terms)`` for every document."""
+    files = listing(spark, folder)
+    return dm.document_lengths(_real_lines(files), cp.corpus_counts(files), src.corpus_documents(files))
+
+
+def corpus_statistics(spark: SparkSession, folder: str) -> DataFrame:
+    """One row: documents, files, tokens, terms, index entries and empty documents."""
+    files = listing(spark, folder)
+    counts = cp.corpus_counts(files)
+    docs = src.corpus_documents(files).agg(F.count(F.lit(1)).alias("n_docs"))
+    n_files = files.where(~src.is_hidden("file_name")).agg(F.countDistinct("file_id").alias("n_files"))
+    totals = counts.agg(
+        F.coalesce(F.sum("cnt"), F.lit(0)).cast("bigint").alias("n_tokens"),
+        F.countDistinct("term").alias("n_terms"),
+        F.count(F.lit(1)).alias("n_postings"),
+        F.countDistinct("doc_id").alias("docs_with_tokens"),
+    )
+    return docs.crossJoin(n_files).crossJoin(totals).select(
+        "n_docs",
+        "n_files",
+        "n_tokens",
+        "n_terms",
+        "n_postings",
+        (F.col("n_docs") - F.col("docs_with_tokens")).alias("empty_docs"),
+    )
+
+
+def document_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """``(doc_id, n_terms, weights)``: sparse tf-idf vectors."""
+    files = listing(spark, folder)
+    return dm.document_vectors(cp.corpus_index(files), src.corpus_documents(files))
+
+
+def document_vector_norms(spark: SparkSession, folder: str) -> DataFrame:
+    """``(doc_id, n_terms, norm)``."""
+    files = listing(spark, folder)
+    return dm.document_vector_norms(cp.corpus_index(files), src.corpus_documents(files))
+
+
+def top_terms_per_document(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """``(doc_id, position, term, tfidf)``: keywords of each document."""
+    return dm.top_terms_per_document(tfidf_index(spark, folder), k)
+
+
+def duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """``(doc_id, group_id, group_size)`` for documents with identical term counts."""
+    return dm.duplicate_documents(word_counts(spark, folder))
+
+
+def shared_base_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents assembled from several files sharing one base name."""
+    files = src.visible_files(listing(spark, folder))
+    return (
+        files.groupBy("file_name")
+        .agg(
+            F.count(F.lit(1)).alias("n_files"),
+            F.countDistinct("collection_id").alias("n_collections"),
+            F.sum("size_bytes").alias("total_bytes"),
+            F.min("modified_at").alias("first_modified"),
+            F.max("modified_at").alias("last_modified"),
+        )
+        .where(F.col("n_files") >= 2)
+        .select(F.col("file_name").alias("doc_id"), "n_files", "n_collections", "total_bytes", "first_modified", "last_modified")
+    )
+
+
+def corpus_file_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Validation report on every listed file, hidden ones included."""
+    return src.file_audit(listing(spark, folder))
+
+
+def vocabulary_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """``(month, n_files, new_terms, cumulative_terms)`` by month of file modification."""
+    return vb.vocabulary_growth(listing(spark, folder))
+
+
+# -- estimates and samples ----------------------------------------------------
+
+SAMPLE_SEED = 42
+
+
+def approx_document_frequency(spark: SparkSession, folder: str) -> DataFrame:
+    """``(term, df_est, idf_est)`` from per-term sketches."""
+    files = listing(spark, folder)
+    return ap.approx_document_frequency(cp.corpus_tokens(files), cp.corpus_n_docs(files))
+
+
+def approx_distinct_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """``(n_terms_est, n_tokens)``."""
+    return ap.approx_distinct_terms(tokens(spark, folder))
+
+
+def approx_top_terms(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
+    """``(rank, term, cnt_est)``: the most frequent terms."""
+    totals = cp.corpus_counts(listing(spark, folder)).groupBy("term").agg(F.sum("cnt").alias("cnt_est"))
+    return top_rows(totals, [F.col("cnt_est").desc(), F.col("term").asc()], k).select("rank", "term", "cnt_est")
+
+
+def approx_length_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """``(p, value)`` of document lengths in tokens."""
+    return ap.length_quantiles(document_lengths(spark, folder))
+
+
+def sample_documents(spark: SparkSession, folder: str, fraction: float = 0.1, seed: int = SAMPLE_SEED) -> DataFrame:
+    """``(doc_id)``: a reproducible sample of documents."""
+    return ap.sample_documents(src.corpus_documents(listing(spark, folder)), fraction, seed)
+
+
+def sampled_idf(spark: SparkSession, folder: str, fraction: float = 0.1, seed: int = SAMPLE_SEED) -> DataFrame:
+    """``(term, idf_est)`` from a document sample; only sampled files are decoded."""
+    files = listing(spark, folder).where(ap.in_sample(F.col("file_name"), fraction, seed))
+    idf = cp.corpus_idf(files)
+    return idf.select("term", F.col("idf").alias("idf_est"))
+
+
+# -- collections ----------------------------------------------------------------
+
+
+def corpus_size_by_collection(spark: SparkSession, folder: str) -> DataFrame:
+    """``(collection_id, n_files, n_docs)``."""
+    return co.corpus_size_by_collection(listing(spark, folder), table(spark, folder, "collections"))
+
+
+def collection_index(spark: SparkSession, folder: str) -> DataFrame:
+    """``(collection_id, term, doc_id, tfidf)``: one index per collection."""
+    return co.collection_index(listing(spark, folder))
+
+
+def collection_top_terms(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
+    """``(collection_id, position, term, weight)``."""
+    return co.collection_top_terms(co.collection_index(listing(spark, folder)), k)
+
+
+# -- request log ------------------------------------------------------------------
+
+
+def tokenize_query(spark: SparkSession, folder: str) -> DataFrame:
+    """``(request_id, term, qtf)`` of every logged request."""
+    return rt.tokenize_queries(requests(spark, folder), "request_id")
+
+
+def query_volume_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """``(hour_start, n_requests, n_blank, n_late)``."""
+    return rq.hourly_volume(requests(spark, folder))
+
+
+def answer_search_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """``(request_id, rank, doc_id, score)`` for every logged request."""
+    return an.answer_search_requests(requests(spark, folder), listing(spark, folder))
+
+
+def zero_result_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """``(request_id, reason, n_tokens)``."""
+    return an.zero_result_requests(requests(spark, folder), listing(spark, folder))
+
+
+def requests_per_collection(spark: SparkSession, folder: str) -> DataFrame:
+    """``(collection_id, n_requests, n_texts, n_zero)``."""
+    reqs = requests(spark, folder)
+    return an.requests_per_collection(reqs, an.zero_result_requests(reqs, listing(spark, folder)))
+
+
+def query_term_statistics(spark: SparkSession, folder: str) -> DataFrame:
+    """``(term, n_requests, total_qtf, df)``."""
+    return an.query_term_statistics(requests(spark, folder), listing(spark, folder))
+
+
+# -- judgments --------------------------------------------------------------------
+
+
+def resolve_judgments(spark: SparkSession, folder: str) -> DataFrame:
+    """One grade per (topic_text, file_name)."""
+    return jd.resolve_judgments(table(spark, folder, "judgments"))
+
+
+def evaluate_rankings(spark: SparkSession, folder: str) -> DataFrame:
+    """Precision and nDCG at 10 for every judged topic, searched over the whole corpus."""
+    resolved = jd.resolve_judgments(table(spark, folder, "judgments"))
+    topics = resolved.select(F.lit(None).cast("bigint").alias("collection_id"), F.col("topic_text").alias("query_text"))
+    topics = topics.distinct().withColumn("request_id", F.lit(0).cast("bigint")).withColumn("top_k", F.lit(None))
+    texts = an.request_texts(topics).alias("t")
+    ranked = an.rank_texts(listing(spark, folder), texts).where(F.col("rank") <= jd.EVAL_DEPTH)
+    pairs = resolved.select("topic_text").distinct().select(
+        "topic_text", F.when(rq.strip_query("topic_text") != "", rq.strip_query("topic_text")).alias("query_text")
+    )
+    top = pairs.join(ranked, "query_text").select("topic_text", "rank", "doc_id")
+    return jd.evaluate_rankings(resolved, top)
+
+
+# -- change feed --------------------------------------------------------------------
+
+
+def changes(spark: SparkSession, folder: str) -> DataFrame:
+    return table(spark, folder, "file_changes")
+
+
+def dedup_file_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per change_id."""
+    return ch.dedup_file_changes(changes(spark, folder))
+
+
+def apply_file_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """The corpus listing after the whole change feed."""
+    return ch.apply_file_changes(listing(spark, folder), changes(spark, folder))
+
+
+def file_change_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per changed file: counts, last version and kind, first and last change."""
+    return ch.file_change_summary(changes(spark, folder))
+
+
+def late_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Changes late by more than a day or arriving after a newer version."""
+    return ch.late_changes(changes(spark, folder))
+
+
+def document_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents added, removed or changed by the change feed."""
+    before = listing(spark, folder)
+    after = ch.apply_file_changes(before, changes(spark, folder))
+    return ch.document_changes(
+        _real_lines(before), _real_lines(after), src.corpus_documents(before), src.corpus_documents(after)
+    )
+
+
+def corpus_as_of_midpoint(spark: SparkSession, folder: str) -> DataFrame:
+    """The listing as it stood halfway through the change feed's event times."""
+    feed = changes(spark, folder)
+    bounds = feed.agg(F.min("changed_at").alias("lo"), F.max("changed_at").alias("hi")).collect()[0]
+    if bounds["lo"] is None:
+        return ch.apply_file_changes(listing(spark, folder), feed)
+    midpoint = bounds["lo"] + (bounds["hi"] - bounds["lo"]) / 2
+    return ch.corpus_as_of(listing(spark, folder), feed, midpoint)
+
+
+# -- stored results -------------------------------------------------------------------
+
+
+def read_results(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid stored result lines as typed rows."""
+    return rs.read_result_lines(table(spark, folder, "result_lines"))
+
+
+def result_line_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored result lines that cannot be parsed, with the reason."""
+    return rs.quarantine_lines(table(spark, folder, "result_lines"))
+
+
+def search_stored_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Search the first stored index run for its three most frequent terms."""
+    rows = rs.read_result_lines(table(spark, folder, "result_lines")).where(F.col("kind") == "index")
+    first = rows.agg(F.min("run_name").alias("run")).collect()[0]["run"]
+    stored = rows.where(F.col("run_name") == F.lit(first)).select("term", "doc_id", F.col("value").alias("tfidf"))
+    common = top_rows(
+        stored.groupBy("term").agg(F.count(F.lit(1)).alias("n")), [F.col("n").desc(), F.col("term").asc()], 3
+    )
+    query = " ".join(r["term"] for r in common.collect())
+    return rt.search(stored, query)

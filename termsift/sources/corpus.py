@@ -141,3 +141,30 @@ def list_directory(spark: SparkSession, paths: str | Sequence[str], recursive: b
         F.col("modificationTime").alias("modified_at"),
         F.col("content"),
     )
+
+
+def file_audit(listing: DataFrame) -> DataFrame:
+    """Validation report per distinct ``file_id``, hidden files included.
+
+    Columns: ``file_id, file_name, listed, hidden, compressed,
+    decoded_bytes, has_bom, invalid_bytes, lines``.
+    """
+    from termsift.functions.text import has_bom, invalid_byte_count, line_count
+
+    per_file = listing.groupBy("file_id").agg(
+        F.count(F.lit(1)).alias("listed"),
+        F.any_value("file_name").alias("file_name"),
+        F.any_value("content").alias("content"),
+    )
+    raw = decompressed(per_file)
+    return raw.select(
+        "file_id",
+        "file_name",
+        "listed",
+        is_hidden("file_name").alias("hidden"),
+        is_compressed("file_name").alias("compressed"),
+        F.length("content").cast("bigint").alias("decoded_bytes"),
+        has_bom("content").alias("has_bom"),
+        invalid_byte_count("content").alias("invalid_bytes"),
+        line_count(decode_utf8("content")).alias("lines"),
+    )
