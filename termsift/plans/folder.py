@@ -24,7 +24,9 @@ from termsift.operators import vocabulary as vb
 from termsift.operators import retrieval as rt
 from termsift.operators.ranking import top_rows
 from termsift.plans import corpus as cp
+from termsift.plans import jobs as jb
 from termsift.plans.catalog import table
+from termsift.session import scratch_location
 from termsift.sources import corpus as src
 from termsift.sources import results as rs
 
@@ -410,3 +412,74 @@ def search_stored_index(spark: SparkSession, folder: str) -> DataFrame:
     )
     query = " ".join(r["term"] for r in common.collect())
     return rt.search(stored, query)
+
+
+# -- stored outputs -----------------------------------------------------------------
+# These jobs write to fresh locations under the session's checkpoint folder.
+
+
+def doc_word_count_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Count terms per document and store the counts as text lines."""
+    return jb.doc_word_count_job(listing(spark, folder), scratch_location(spark, "counts"), "text")
+
+
+def tf_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Compute tf per term and document and store it as text lines."""
+    return jb.tf_job(listing(spark, folder), scratch_location(spark, "tf"), "text")
+
+
+def build_index_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the tf table and the index as typed tables; returns the stored index."""
+    return jb.build_index_job(listing(spark, folder), scratch_location(spark, "tf"), scratch_location(spark, "index"))
+
+
+def search_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Index the corpus and store the scores of the most requested query."""
+    return jb.search_job(
+        listing(spark, folder),
+        most_requested_query(spark, folder),
+        scratch_location(spark, "tf"),
+        scratch_location(spark, "index"),
+        scratch_location(spark, "scores"),
+    )
+
+
+def rank_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Index, search and store the ranking of the most requested query as text lines."""
+    return jb.rank_job(
+        listing(spark, folder),
+        most_requested_query(spark, folder),
+        scratch_location(spark, "tf"),
+        scratch_location(spark, "index"),
+        scratch_location(spark, "scores"),
+        scratch_location(spark, "ranking"),
+        "text",
+    )
+
+
+def write_index_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the corpus index as classic text lines; returns the lines."""
+    index = cp.corpus_index(listing(spark, folder))
+    return rs.write_results(index, scratch_location(spark, "index-text"), "index", "text")
+
+
+def store_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the index organised by term; returns the stored rows."""
+    return jb.store_index(listing(spark, folder), scratch_location(spark, "stored-index"))
+
+
+def resume_index_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Restartable index build into a fresh root."""
+    return jb.resume_index_build(listing(spark, folder), scratch_location(spark, "resumable"))
+
+
+def incremental_index_update(spark: SparkSession, folder: str) -> DataFrame:
+    """Maintained index of the corpus brought up to date with the whole change feed."""
+    location = scratch_location(spark, "maintained")
+    jb.build_maintained_index(listing(spark, folder), location)
+    return jb.incremental_index_update(location, changes(spark, folder))
+
+
+def compare_indexes(spark: SparkSession, folder: str) -> DataFrame:
+    """Entries that differ between the corpus index and the index after the change feed."""
+    return jb.compare_indexes(tfidf_index(spark, folder), incremental_index_update(spark, folder))

@@ -71,7 +71,7 @@ def file_texts(listing: DataFrame) -> DataFrame:
         "collection_id",
         F.col("file_name").alias("doc_id"),
         "modified_at",
-        decode_utf8("content").alias("text"),
+        decode_utf8(F.coalesce(F.col("content"), F.lit(bytearray()))).alias("text"),
     )
 
 
