@@ -53,7 +53,11 @@ def _terms_filter(index: DataFrame, terms: list[tuple[str, int]]) -> tuple[DataF
 
 def match_terms(index: DataFrame, query: str | None) -> DataFrame:
     """``(term, doc_id, tfidf, qtf)``: index rows whose term is a query token."""
-    terms = query_terms(index.sparkSession, query)
+    return match_term_counts(index, query_terms(index.sparkSession, query))
+
+
+def match_term_counts(index: DataFrame, terms: list[tuple[str, int]]) -> DataFrame:
+    """``match_terms`` for an already tokenized query given as ``(term, qtf)`` pairs."""
     matched, qtf = _terms_filter(index, terms)
     return matched.select("term", "doc_id", "tfidf", qtf.alias("qtf"))
 
@@ -138,3 +142,35 @@ def cosine_ranked_search(index: DataFrame, idf: DataFrame, norms: DataFrame, que
         .select("doc_id", (F.col("dot") / (F.col("norm") * F.col("qnorm"))).alias("cosine"))
     )
     return rank(cos, score="cosine").select("rank", "doc_id", "cosine")
+
+
+def pseudo_relevance_feedback(
+    index: DataFrame, query: str | None, rounds: int = 2, m: int = 10, e: int = 5
+) -> DataFrame:
+    """``(rank, doc_id, score, n_query_tokens)`` after ``rounds`` of query expansion.
+
+    Each round takes the ``m`` best documents of the previous ranking, sums
+    the tf-idf of their terms, and appends the ``e`` heaviest terms not yet
+    among the tokens (once each).  Only ``m`` document ids and ``e`` terms per
+    round reach the driver.
+    """
+    spark = index.sparkSession
+    terms = dict(query_terms(spark, query))
+    for _ in range(rounds):
+        if not terms:
+            break
+        scores = score_matches(match_term_counts(index, sorted(terms.items())))
+        best = [r["doc_id"] for r in top_rows(scores, ranking_order(), m).select("doc_id").collect()]
+        if not best:
+            break
+        weights = (
+            index.where(F.col("doc_id").isin(best))
+            .where(~F.col("term").isin(list(terms)))
+            .groupBy("term")
+            .agg(F.sum("tfidf").alias("w"))
+        )
+        for r in top_rows(weights, [F.col("w").desc(), F.col("term").asc()], e).select("term").collect():
+            terms[r["term"]] = 1
+    n_tokens = sum(terms.values())
+    scores = score_matches(match_term_counts(index, sorted(terms.items())))
+    return rank(scores).withColumn("n_query_tokens", F.lit(n_tokens).cast("bigint"))

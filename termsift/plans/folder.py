@@ -483,3 +483,36 @@ def incremental_index_update(spark: SparkSession, folder: str) -> DataFrame:
 def compare_indexes(spark: SparkSession, folder: str) -> DataFrame:
     """Entries that differ between the corpus index and the index after the change feed."""
     return jb.compare_indexes(tfidf_index(spark, folder), incremental_index_update(spark, folder))
+
+
+# -- other retrieval models -----------------------------------------------------------
+
+
+def cosine_ranked_search(spark: SparkSession, folder: str) -> DataFrame:
+    """Rank documents by cosine similarity to the most requested query."""
+    files = listing(spark, folder)
+    index = cp.corpus_index(files)
+    norms = dm.document_vector_norms(index, src.corpus_documents(files))
+    return rt.cosine_ranked_search(index, cp.corpus_idf(files), norms, most_requested_query(spark, folder))
+
+
+def pseudo_relevance_feedback(spark: SparkSession, folder: str) -> DataFrame:
+    """Ranking of the most requested query after two rounds of expansion."""
+    return rt.pseudo_relevance_feedback(tfidf_index(spark, folder), most_requested_query(spark, folder))
+
+
+# -- a table of documents with integer ids --------------------------------------------
+
+# A query with a repeated term and an unknown term, used as the default query
+# over the shared documents table.
+DOCUMENTS_QUERY = "ther ther tion que zzzz"
+
+
+def index_documents_table(spark: SparkSession, folder: str) -> DataFrame:
+    """``(term, doc_id bigint, tfidf)`` over the ``documents`` table."""
+    return ix.weights_index(src.table_texts(table(spark, folder, "documents")))
+
+
+def rank_documents_table(spark: SparkSession, folder: str, query: str = DOCUMENTS_QUERY) -> DataFrame:
+    """``(rank, doc_id bigint, score)`` of the ``documents`` table for a query."""
+    return rt.rank(rt.search(index_documents_table(spark, folder), query))
