@@ -120,18 +120,34 @@ def list_directory(spark: SparkSession, paths: str | Sequence[str], recursive: b
     """Listing of the files under one or more paths, read as binary files.
 
     Spark's file index already skips names starting with ``_`` or ``.``.
-    ``file_id`` is a hash of the full path, and ``file_name`` the decoded
-    base name, so ``my f+1.txt`` keeps its spaces and plus sign.
+    ``file_id`` is a hash of the full path, and ``file_name`` its base name
+    exactly, so ``my f+1.txt`` keeps its space and plus sign.  The paths
+    of zero-byte files come from the file index, which Spark keeps on the
+    driver in any case.
     """
     if isinstance(paths, str):
         paths = [paths]
     reader = spark.read.format("binaryFile")
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
-    raw = reader.load(list(paths))
+    raw = reader.load(list(paths)).select("path", "length", "modificationTime", "content")
+    # Zero-byte files are listed by the file index but produce no scan row;
+    # add them back with empty content so they still count as documents.
+    # The file index gives URL-encoded URIs; the scan gives decoded paths.
+    listed = spark.createDataFrame([(p,) for p in raw.inputFiles()], "path string").select(
+        F.url_decode(
+            F.replace(F.regexp_replace("path", "^([A-Za-z][A-Za-z0-9+.-]*):///", "$1:/"), F.lit("+"), F.lit("%2B"))
+        ).alias("path")
+    )
+    empty = listed.join(raw.select("path"), "path", "left_anti").select(
+        "path",
+        F.lit(0).cast("bigint").alias("length"),
+        F.lit(None).cast("timestamp").alias("modificationTime"),
+        F.lit(bytearray()).alias("content"),
+    )
+    raw = raw.unionByName(empty)
     path = F.col("path")
-    encoded_name = F.regexp_extract(path, r"([^/]*)$", 1)
-    file_name = F.url_decode(F.replace(encoded_name, F.lit("+"), F.lit("%2B")))
+    file_name = F.regexp_extract(path, r"([^/]*)$", 1)
     return raw.select(
         F.xxhash64(path).alias("file_id"),
         F.lit(None).cast("bigint").alias("collection_id"),
@@ -142,7 +158,6 @@ def list_directory(spark: SparkSession, paths: str | Sequence[str], recursive: b
         F.col("content"),
     )
 
-
 def file_audit(listing: DataFrame) -> DataFrame:
     """Validation report per distinct ``file_id``, hidden files included.
 
