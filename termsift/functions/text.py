@@ -6,13 +6,13 @@ code generation; only gzip decompression needs Python (see ``gunzip``).
 
 from __future__ import annotations
 
-import zlib
-
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from termsift.functions.gzip_bytes import gunzip_series
+
 # A word is a run that starts with a Unicode letter, decimal digit or '_' and
 # continues with letters, decimal digits, nonspacing marks or '_'.  Spaces,
 # tabs, vertical tabs and form feeds that touch a word are absorbed into the
@@ -90,25 +90,10 @@ def invalid_byte_count(raw: Column | str) -> Column:
     return (F.length(decoded) - F.length(F.replace(decoded, F.lit(REPLACEMENT_CHARACTER), F.lit("")))).cast("bigint")
 
 
-def _gunzip_bytes(data: bytes | None) -> bytes | None:
-    if data is None:
-        return None
-    # wbits 47 accepts gzip or zlib headers and handles concatenated members
-    # through the loop below.
-    out = []
-    rest = bytes(data)
-    while rest:
-        d = zlib.decompressobj(47)
-        out.append(d.decompress(rest))
-        out.append(d.flush())
-        rest = d.unused_data
-    return b"".join(out)
-
-
 @F.pandas_udf(T.BinaryType())
 def gunzip(content: pd.Series) -> pd.Series:
     """Decompress gzip bytes (Arrow-batched; applied only to ``.gz`` files)."""
-    return content.map(_gunzip_bytes)
+    return gunzip_series(content)
 
 
 def _col(c: Column | str) -> Column:

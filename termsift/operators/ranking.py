@@ -2,13 +2,16 @@
 
 ``row_number()`` over an unpartitioned window moves every row into one task,
 and a window partitioned by a large group does the same for that group.
-``number_rows`` instead range-partitions the rows on ``(group, order)``, sorts
-each partition, and stores the result with a reliable checkpoint so that the
-partition index and position of every row are fixed.  A small table of
-``(group, partition) -> row count`` then gives each partition's offset within
-its group, and the number is offset plus position.  Work is spread over all
-partitions even when one group (one query, one tie) holds most rows; the only
-collected-together data is one row per group and partition.
+``number_rows`` first stores its input with a reliable checkpoint and counts
+the rows of every group.  Groups up to ``max_group_rows`` rows are numbered
+with an ordinary partitioned window (one task holds at most that many rows of
+a group).  Larger groups are range-partitioned on ``(group, order)``, sorted
+within each partition and checkpointed again, so the partition index and
+position of every row are fixed; a small table of ``(group, partition) -> row
+count`` then gives each partition's offset within its group, and the number is
+offset plus position.  Work is spread over all partitions even when one group
+(one query, one tie) holds most rows; the only collected-together data is one
+row per group and partition.
 """
 
 from __future__ import annotations
@@ -25,11 +28,17 @@ def _as_col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Largest group numbered by a partitioned window; bigger groups are split
+# over many tasks by range partitioning.
+MAX_GROUP_ROWS = 1_000_000
+
+
 def number_rows(
     df: DataFrame,
     order_by: Sequence[Column],
     group_by: Sequence[str] = (),
     name: str = "rank",
+    max_group_rows: int = MAX_GROUP_ROWS,
 ) -> DataFrame:
     """Add ``name`` (bigint, 1..n per group) following ``order_by`` within ``group_by``.
 
@@ -37,6 +46,27 @@ def number_rows(
     column) so the numbering is unique and reproducible.
     """
     checkpoint_root(df.sparkSession)
+    stored = df.checkpoint(eager=True)
+    sizes = stored.groupBy(*group_by).agg(F.count(F.lit(1)).alias("_size"))
+    large = sizes.where(F.col("_size") > max_group_rows).select(
+        *[F.col(g).alias(f"_large_{i}") for i, g in enumerate(group_by)]
+    )
+    if not large.limit(1).collect():
+        return _window_numbers(stored, order_by, group_by, name)
+    if not group_by:
+        return _range_numbers(stored, order_by, group_by, name)
+    cond = [F.col(g).eqNullSafe(F.col(f"_large_{i}")) for i, g in enumerate(group_by)]
+    big = stored.join(large, cond, "left_semi")
+    small = stored.join(large, cond, "left_anti")
+    return _window_numbers(small, order_by, group_by, name).unionByName(_range_numbers(big, order_by, group_by, name))
+
+
+def _window_numbers(df: DataFrame, order_by: Sequence[Column], group_by: Sequence[str], name: str) -> DataFrame:
+    w = Window.partitionBy(*group_by).orderBy(*order_by)
+    return df.withColumn(name, F.row_number().over(w).cast("bigint"))
+
+
+def _range_numbers(df: DataFrame, order_by: Sequence[Column], group_by: Sequence[str], name: str) -> DataFrame:
     group_cols = [F.col(g) for g in group_by]
     sort_keys = [*(c.asc_nulls_first() for c in group_cols), *order_by]
     arranged = (
@@ -59,6 +89,7 @@ def number_rows(
     number = (F.col("_shift") + F.col("_pos") + F.lit(1)).cast("bigint")
     return arranged.join(spans, cond, "inner").select(*df.columns, number.alias(name))
 
+
 def top_rows(df: DataFrame, order_by: Sequence[Column], k: int, name: str = "rank") -> DataFrame:
     """The first ``k`` rows in ``order_by`` order, numbered 1..k.
 

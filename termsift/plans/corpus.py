@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from termsift.operators import index as ix
-from termsift.sources.corpus import corpus_documents, file_texts
+from termsift.sources.corpus import corpus_documents, file_texts, per_document_parts
 
 
 def corpus_tokens(listing: DataFrame) -> DataFrame:
@@ -20,8 +20,13 @@ def corpus_tokens(listing: DataFrame) -> DataFrame:
 
 
 def corpus_counts(listing: DataFrame) -> DataFrame:
-    """``(term, doc_id, cnt)`` of the corpus."""
-    return ix.doc_word_count(corpus_tokens(listing))
+    """``(term, doc_id, cnt)`` of the corpus.
+
+    Plain and gzip documents are counted separately (they never share a
+    document), which keeps the counting shuffle of the plain files reusable
+    by every branch of a plan that reads the counts more than once.
+    """
+    return per_document_parts(listing, lambda texts: ix.doc_word_count(ix.tokenize(texts.select("doc_id", "text"))))
 
 
 def corpus_tf(listing: DataFrame) -> DataFrame:

@@ -59,20 +59,50 @@ def decompressed(files: DataFrame) -> DataFrame:
     return plain.unionByName(packed)
 
 
+def file_text_parts(listing: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Decoded texts of readable files, as (plain files, gzip files).
+
+    Columns: ``file_id, collection_id, doc_id, modified_at, text``.  All files
+    of one document share its base name, so a document is either wholly in
+    the plain part or wholly in the gzip part.  Jobs that aggregate per
+    document can therefore aggregate each part on its own and union the
+    results: the plain part, which carries almost all data, then contains no
+    Python step and Spark can reuse its shuffles when a plan forks.
+    """
+    files = visible_files(listing).select("file_id", "collection_id", "file_name", "modified_at", "content")
+    plain = files.where(~is_compressed("file_name"))
+    packed = files.where(is_compressed("file_name")).withColumn("content", gunzip(F.col("content")))
+
+    def decode(part: DataFrame) -> DataFrame:
+        return part.select(
+            "file_id",
+            "collection_id",
+            F.col("file_name").alias("doc_id"),
+            "modified_at",
+            decode_utf8(F.coalesce(F.col("content"), F.lit(bytearray()))).alias("text"),
+        )
+
+    return decode(plain), decode(packed)
+
+
 def file_texts(listing: DataFrame) -> DataFrame:
     """Decoded text of every readable file.
 
     Columns: ``file_id, collection_id, doc_id, modified_at, text``; one row per
     distinct, non-hidden file.
     """
-    files = visible_files(listing).select("file_id", "collection_id", "file_name", "modified_at", "content")
-    return decompressed(files).select(
-        "file_id",
-        "collection_id",
-        F.col("file_name").alias("doc_id"),
-        "modified_at",
-        decode_utf8(F.coalesce(F.col("content"), F.lit(bytearray()))).alias("text"),
-    )
+    plain, packed = file_text_parts(listing)
+    return plain.unionByName(packed)
+
+
+def per_document_parts(listing: DataFrame, build) -> DataFrame:
+    """``build`` applied to the plain and the gzip texts, results unioned.
+
+    ``build`` must produce rows keyed by document (such as term counts per
+    document), so the two parts never share a key.
+    """
+    plain, packed = file_text_parts(listing)
+    return build(plain).unionByName(build(packed))
 
 
 def corpus_documents(listing: DataFrame) -> DataFrame:
