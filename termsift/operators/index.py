@@ -113,3 +113,18 @@ def term_statistics(counts: DataFrame, n_docs: DataFrame) -> DataFrame:
         F.log10(F.lit(1.0) + F.col("n_docs").cast("double") / F.col("df")).alias("idf"),
         "max_cnt",
     )
+
+
+# Reference SQL (DuckDB) for the index of the shared documents table.
+DOCUMENT_TABLE_INDEX_SQL = r"""
+WITH docs AS (SELECT doc_id, coalesce(text, '') AS text FROM documents WHERE doc_id IS NOT NULL),
+pieces AS (
+  SELECT doc_id, unnest(regexp_split_to_array(regexp_replace(text,
+    '[ \t\x0B\f]*([\p{L}\p{Nd}_][\p{L}\p{Nd}\p{Mn}_]*)[ \t\x0B\f]*', chr(10) || '\1' || chr(10), 'g'), '[\r\n]')) AS term
+  FROM docs),
+counts AS (SELECT term, doc_id, count(*) AS cnt FROM pieces WHERE term <> '' GROUP BY term, doc_id),
+n AS (SELECT count(DISTINCT doc_id) AS n_docs FROM docs),
+dfs AS (SELECT term, count(*) AS df FROM counts GROUP BY term)
+SELECT c.term, c.doc_id, (1 + log10(c.cnt)) * log10(1 + n.n_docs::DOUBLE / d.df) AS tfidf
+FROM counts c JOIN dfs d USING (term) CROSS JOIN n
+"""

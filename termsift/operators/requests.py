@@ -48,3 +48,26 @@ def hourly_volume(requests: DataFrame, late_after_seconds: int = 3600) -> DataFr
             F.sum(late.cast("bigint")).alias("n_late"),
         )
     )
+
+
+# Reference SQL (DuckDB, tables as views by name) for the queries above.
+_STRIP = r"regexp_replace({}, '^[\s\x0B\x1c-\x1f\x85\p{{Z}}]+|[\s\x0B\x1c-\x1f\x85\p{{Z}}]+$', '', 'g')"
+
+MOST_REQUESTED_TEXTS_SQL = rf"""
+WITH t AS (
+  SELECT {_STRIP.format('query_text')} AS q, session_key FROM search_requests WHERE query_text IS NOT NULL),
+g AS (
+  SELECT q AS query_text, count(*) AS n_requests, count(DISTINCT session_key) AS n_sessions
+  FROM t WHERE q <> '' GROUP BY q)
+SELECT * FROM (
+  SELECT row_number() OVER (ORDER BY n_requests DESC, query_text) AS rank, query_text, n_requests, n_sessions FROM g)
+WHERE rank <= 20
+"""
+
+HOURLY_REQUEST_VOLUME_SQL = rf"""
+SELECT date_trunc('hour', requested_at) AS hour_start,
+       count(*) AS n_requests,
+       sum(CASE WHEN query_text IS NULL OR {_STRIP.format('query_text')} = '' THEN 1 ELSE 0 END) AS n_blank,
+       sum(CASE WHEN epoch_us(received_at) - epoch_us(requested_at) > 3600000000 THEN 1 ELSE 0 END) AS n_late
+FROM search_requests GROUP BY 1
+"""

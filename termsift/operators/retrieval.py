@@ -174,3 +174,17 @@ def pseudo_relevance_feedback(
     n_tokens = sum(terms.values())
     scores = score_matches(match_term_counts(index, sorted(terms.items())))
     return rank(scores).withColumn("n_query_tokens", F.lit(n_tokens).cast("bigint"))
+
+
+# Reference SQL (DuckDB) for tokenize_queries over the request log.
+QUERY_TOKENS_SQL = r"""
+WITH q AS (
+  SELECT request_id,
+         regexp_replace(query_text, '^[\s\x0B\x1c-\x1f\x85\p{Z}]+|[\s\x0B\x1c-\x1f\x85\p{Z}]+$', '', 'g') AS q
+  FROM search_requests WHERE query_text IS NOT NULL),
+p AS (
+  SELECT request_id, unnest(regexp_split_to_array(regexp_replace(q,
+    '[ \t\x0B\f]*([\p{L}\p{Nd}_][\p{L}\p{Nd}\p{Mn}_]*)[ \t\x0B\f]*', chr(10) || '\1' || chr(10), 'g'), '[\r\n]')) AS term
+  FROM q)
+SELECT request_id, term, count(*) AS qtf FROM p WHERE term <> '' GROUP BY request_id, term
+"""

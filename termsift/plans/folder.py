@@ -516,3 +516,24 @@ def index_documents_table(spark: SparkSession, folder: str) -> DataFrame:
 def rank_documents_table(spark: SparkSession, folder: str, query: str = DOCUMENTS_QUERY) -> DataFrame:
     """``(rank, doc_id bigint, score)`` of the ``documents`` table for a query."""
     return rt.rank(rt.search(index_documents_table(spark, folder), query))
+
+
+# Reference SQL (DuckDB) for queries defined in this module.
+SHARED_BASE_NAMES_SQL = r"""
+WITH f AS (
+  SELECT DISTINCT file_id, collection_id, file_name, size_bytes, modified_at FROM corpus_files
+  WHERE NOT (starts_with(file_name, '_') OR starts_with(file_name, '.')))
+SELECT file_name AS doc_id, count(*) AS n_files, count(DISTINCT collection_id) AS n_collections,
+       CAST(sum(size_bytes) AS BIGINT) AS total_bytes, min(modified_at) AS first_modified, max(modified_at) AS last_modified
+FROM f GROUP BY file_name HAVING count(*) >= 2
+"""
+
+DOCUMENT_TABLE_RANKING_SQL = (
+    "WITH idx AS ("
+    + ix.DOCUMENT_TABLE_INDEX_SQL
+    + r"""),
+q(term, qtf) AS (VALUES ('ther', 2), ('tion', 1), ('que', 1), ('zzzz', 1)),
+scores AS (SELECT doc_id, sum(tfidf * qtf) AS score FROM idx JOIN q USING (term) GROUP BY doc_id)
+SELECT row_number() OVER (ORDER BY round(score, 6) DESC, doc_id) AS rank, doc_id, score FROM scores
+"""
+)
