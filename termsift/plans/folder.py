@@ -20,6 +20,7 @@ from termsift.operators import documents as dm
 from termsift.operators import index as ix
 from termsift.operators import judgments as jd
 from termsift.operators import requests as rq
+from termsift.operators import spelling as sp
 from termsift.operators import vocabulary as vb
 from termsift.operators import retrieval as rt
 from termsift.operators.ranking import top_rows
@@ -537,3 +538,8 @@ scores AS (SELECT doc_id, sum(tfidf * qtf) AS score FROM idx JOIN q USING (term)
 SELECT row_number() OVER (ORDER BY round(score, 6) DESC, doc_id) AS rank, doc_id, score FROM scores
 """
 )
+
+
+def spelling_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    """``(term, suggestion, distance, df)`` for logged query terms the index lacks."""
+    return sp.spelling_suggestions(rt.tokenize_queries(requests(spark, folder), "request_id"), document_frequencies(spark, folder))

@@ -368,3 +368,44 @@ def test_answer_search_requests(spark, folder, files, index):
     assert all(got[k][0] == want[k][0] and _close(got[k][1], want[k][1]) for k in want)
     got_zero = {r.request_id: (r.reason, r.n_tokens) for r in fq.zero_result_requests(spark, folder).collect()}
     assert got_zero == zero
+
+
+def _levenshtein(a, b, cap=2):
+    if abs(len(a) - len(b)) > cap:
+        return cap + 1
+    prev = list(range(len(b) + 1))
+    for i, ca in enumerate(a, 1):
+        cur = [i]
+        for j, cb in enumerate(b, 1):
+            cur.append(min(prev[j] + 1, cur[j - 1] + 1, prev[j - 1] + (ca != cb)))
+        if min(cur) > cap:
+            return cap + 1
+        prev = cur
+    return prev[-1]
+
+
+def test_spelling_suggestions(spark, data_dir, index):
+    import unicodedata
+
+    folder = f"{data_dir}/sf0.001"
+    t = pq.read_table(f"{folder}/corpus_files.parquet", columns=["file_id", "file_name", "content"])
+    docs = brute.corpus(zip(t.column("file_id").to_pylist(), t.column("file_name").to_pylist(), t.column("content").to_pylist()))
+    df = Counter(term for term, _ in brute.counts(docs))
+    asked = set()
+    for r in _rows(folder, "search_requests"):
+        asked |= set(brute.query_tokens(r["query_text"]))
+    want = {}
+    for u in asked:
+        if u in df or not any(unicodedata.category(ch).startswith("L") for ch in u):
+            continue
+        best = None
+        for v, n in df.items():
+            d = _levenshtein(u, v)
+            if d <= 2:
+                key = (d, -n, v)
+                if best is None or key < best:
+                    best = key
+        if best:
+            want[u] = (best[2], best[0], -best[1])
+    got = {r.term: (r.suggestion, r.distance, r.df) for r in fq.spelling_suggestions(spark, folder).collect()}
+    assert got == want
