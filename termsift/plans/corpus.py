@@ -49,3 +49,14 @@ def corpus_index(listing: DataFrame) -> DataFrame:
     tf = corpus_tf(listing)
     idf = ix.inverse_document_frequency(ix.document_frequency(tf), corpus_n_docs(listing))
     return ix.tfidf(tf, idf)
+
+
+def corpus_index_for_terms(listing: DataFrame, terms: DataFrame) -> DataFrame:
+    """``corpus_index`` restricted to the ``term`` values of ``terms``.
+
+    The weights are those of the full index; the restriction is applied to
+    the counts, so only the asked terms are weighted and joined.
+    """
+    counts = corpus_counts(listing).join(terms.select("term").distinct(), "term", "left_semi")
+    tf = ix.log_tf(counts)
+    return ix.tfidf(tf, ix.inverse_document_frequency(ix.document_frequency(tf), corpus_n_docs(listing)))

@@ -8,7 +8,7 @@ what users actually ask.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from termsift.functions.text import split_lines
@@ -19,6 +19,7 @@ from termsift.operators import collections as co
 from termsift.operators import documents as dm
 from termsift.operators import index as ix
 from termsift.operators import judgments as jd
+from termsift.operators import learning as lr
 from termsift.operators import requests as rq
 from termsift.operators import spelling as sp
 from termsift.operators import vocabulary as vb
@@ -543,3 +544,67 @@ SELECT row_number() OVER (ORDER BY round(score, 6) DESC, doc_id) AS rank, doc_id
 def spelling_suggestions(spark: SparkSession, folder: str) -> DataFrame:
     """``(term, suggestion, distance, df)`` for logged query terms the index lacks."""
     return sp.spelling_suggestions(rt.tokenize_queries(requests(spark, folder), "request_id"), document_frequencies(spark, folder))
+
+
+# -- models ---------------------------------------------------------------------------
+
+
+def document_clusters(spark: SparkSession, folder: str, k: int = 8) -> DataFrame:
+    """``(doc_id, cluster, similarity)``: k-means topics of the corpus."""
+    return lr.document_clusters(tfidf_index(spark, folder), k)
+
+
+def collection_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Collection predicted from term weights, for held-out and unassigned documents."""
+    files = listing(spark, folder)
+    owned = co.collection_index(files)
+    unowned_docs = src.corpus_documents(files.where(F.col("collection_id").isNull()))
+    new_index = cp.corpus_index(files).join(unowned_docs, "doc_id", "left_semi")
+    return lr.collection_classifier(owned, new_index)
+
+
+def _text_features(files: DataFrame, texts: DataFrame) -> DataFrame:
+    """Search features of ``(query_text)`` rows against the whole corpus."""
+    terms = rt.tokenize_queries(texts.select("query_text").distinct(), "query_text")
+    index = cp.corpus_index_for_terms(files, terms)
+    matches = index.join(terms, "term").select("query_text", "term", "doc_id", "tfidf", "qtf")
+    return lr.query_document_features(matches)
+
+
+def _judged_examples(spark: SparkSession, folder: str) -> DataFrame:
+    resolved = jd.resolve_judgments(table(spark, folder, "judgments"))
+    pairs = resolved.select(
+        "topic_text", F.col("file_name").alias("doc_id"), "grade", rq.strip_query("topic_text").alias("query_text")
+    )
+    features = _text_features(listing(spark, folder), pairs.select("query_text"))
+    examples = pairs.join(features, ["query_text", "doc_id"], "left")
+    return lr.zero_features(examples).withColumn("split", lr.holdout_split(F.col("topic_text")))
+
+
+def train_relevance_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Relevance model from judgments: predictions for every judged pair, by split."""
+    examples = _judged_examples(spark, folder)
+    assembler, model = lr.fit_relevance_model(examples.where(F.col("split") == "train"))
+    scored = lr.predict_relevance(assembler, model, examples)
+    return scored.select(
+        "topic_text", F.col("doc_id").alias("file_name"), "grade", *lr.FEATURES, "model_score", "split"
+    )
+
+
+def rerank_with_model(spark: SparkSession, folder: str, depth: int = 20) -> DataFrame:
+    """The first ``depth`` results of every logged query text, re-ordered by the relevance model."""
+    assembler, model = lr.fit_relevance_model(_judged_examples(spark, folder))
+    texts = rq.stripped_texts(requests(spark, folder)).select("query_text").distinct()
+    features = _text_features(listing(spark, folder), texts)
+    first = Window.partitionBy("query_text").orderBy(*rt.ranking_order())
+    top = features.withColumn("search_rank", F.row_number().over(first)).where(F.col("search_rank") <= depth)
+    scored = lr.predict_relevance(assembler, model, top)
+    again = Window.partitionBy("query_text").orderBy(F.col("model_score").desc(), F.col("search_rank").asc())
+    return scored.select(
+        "query_text",
+        F.row_number().over(again).cast("bigint").alias("rank"),
+        "doc_id",
+        "score",
+        "model_score",
+        F.col("search_rank").cast("bigint"),
+    )
