@@ -73,8 +73,12 @@ def inverse_document_frequency(df: DataFrame, n_docs: DataFrame) -> DataFrame:
 
 
 def tfidf(tf: DataFrame, idf: DataFrame) -> DataFrame:
-    """``(term, doc_id, tfidf)``: the index that search and ranking read."""
-    return tf.join(idf.select("term", "idf"), "term", "inner").select(
+    """``(term, doc_id, tfidf)``: the index that search and ranking read.
+
+    Every term of ``tf`` has an idf, so a left join equals an inner one; it
+    also means only the idf side can ever be broadcast, never the postings.
+    """
+    return tf.join(idf.select("term", "idf"), "term", "left").select(
         "term", "doc_id", (F.col("tf") * F.col("idf")).alias("tfidf")
     )
 

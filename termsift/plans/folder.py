@@ -512,7 +512,7 @@ DOCUMENTS_QUERY = "ther ther tion que zzzz"
 
 def index_documents_table(spark: SparkSession, folder: str) -> DataFrame:
     """``(term, doc_id bigint, tfidf)`` over the ``documents`` table."""
-    return ix.weights_index(src.table_texts(table(spark, folder, "documents")))
+    return ix.weights_index(src.table_texts(src.spread_small_input(table(spark, folder, "documents"))))
 
 
 def rank_documents_table(spark: SparkSession, folder: str, query: str = DOCUMENTS_QUERY) -> DataFrame:

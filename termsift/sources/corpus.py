@@ -135,6 +135,19 @@ def read_corpus(listing: DataFrame) -> DataFrame:
     return lines_of(file_texts(listing).select("doc_id", "text"))
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread a source read in fewer splits than the cluster has task slots.
+
+    A small table stored as one row group is read by one task, and every
+    row-wise step after it (decoding, tokenizing) would run in that task.
+    Large sources already come in many splits and pass through unchanged.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def table_texts(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """A table of documents as ``(doc_id, text)`` rows.
 
