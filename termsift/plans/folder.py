@@ -21,6 +21,7 @@ from termsift.operators import index as ix
 from termsift.operators import judgments as jd
 from termsift.operators import learning as lr
 from termsift.operators import requests as rq
+from termsift.operators import similarity as sim
 from termsift.operators import spelling as sp
 from termsift.operators import vocabulary as vb
 from termsift.operators import retrieval as rt
@@ -608,3 +609,19 @@ def rerank_with_model(spark: SparkSession, folder: str, depth: int = 20) -> Data
         "model_score",
         F.col("search_rank").cast("bigint"),
     )
+
+
+def similar_documents(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """``(doc_id, position, other_doc_id, cosine)``: nearest documents by tf-idf cosine."""
+    files = listing(spark, folder)
+    index = cp.corpus_index(files).checkpoint(eager=True)
+    norms = dm.document_vector_norms(index, src.corpus_documents(files))
+    return sim.similar_documents(index, norms, k)
+
+
+def near_duplicate_clusters(spark: SparkSession, folder: str, threshold: float = 0.9) -> DataFrame:
+    """``(doc_id, cluster_id, cluster_size)``: groups of near-identical documents."""
+    files = listing(spark, folder)
+    index = cp.corpus_index(files).checkpoint(eager=True)
+    norms = dm.document_vector_norms(index, src.corpus_documents(files))
+    return sim.near_duplicate_clusters(index, norms, threshold)

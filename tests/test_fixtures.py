@@ -214,3 +214,27 @@ def test_write_and_read_text(spark, scratch):
     with pytest.raises(rs.AmbiguousNameError):
         rs.write_results(bad, os.path.join(scratch, "bad"), "index", "text")
     assert math.isclose(back[("Spark", "file1.txt")], 1.3010299956639813 * math.log10(2))
+
+
+def test_near_duplicates_and_neighbours(spark):
+    from termsift.operators import documents as dm
+    from termsift.operators import similarity as sim
+
+    rows = [
+        ("a", "alpha beta gamma delta epsilon"),
+        ("b", "alpha beta gamma delta epsilon"),
+        ("c", "alpha beta gamma delta epsilon zeta"),
+        ("d", "omega psi chi"),
+        ("e", "omega psi chi phi"),
+        ("f", "unrelated words only here"),
+        ("g", ""),
+    ]
+    docs = _docs(spark, rows)
+    index = ix.weights_index(docs)
+    norms = dm.document_vector_norms(index, docs.select("doc_id"))
+    clusters = {r.doc_id: (r.cluster_id, r.cluster_size) for r in sim.near_duplicate_clusters(index, norms, 0.9).collect()}
+    assert clusters["a"] == ("a", 3) and clusters["b"] == ("a", 3) and clusters["c"] == ("a", 3)
+    assert "f" not in clusters and "g" not in clusters
+    near = {(r.doc_id, r.position): r.other_doc_id for r in sim.similar_documents(index, norms, 2).collect()}
+    assert near[("a", 1)] == "b" and near[("a", 2)] == "c"
+    assert ("f", 1) not in near and ("g", 1) not in near

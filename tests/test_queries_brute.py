@@ -409,3 +409,74 @@ def test_spelling_suggestions(spark, data_dir, index):
             want[u] = (best[2], best[0], -best[1])
     got = {r.term: (r.suggestion, r.distance, r.df) for r in fq.spelling_suggestions(spark, folder).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("block_entries", [1_000_000, 7_000])
+def test_similar_documents(spark, data_dir, monkeypatch, block_entries):
+    from termsift.operators import similarity
+
+    monkeypatch.setattr(similarity, "BLOCK_ENTRIES", block_entries)
+    folder = f"{data_dir}/sf0.001"
+    t = pq.read_table(f"{folder}/corpus_files.parquet", columns=["file_id", "file_name", "content"])
+    docs = brute.corpus(zip(t.column("file_id").to_pylist(), t.column("file_name").to_pylist(), t.column("content").to_pylist()))
+    vec = defaultdict(dict)
+    for (term, d), w in brute.index(docs).items():
+        vec[d][term] = w
+    norm = {d: math.sqrt(sum(w * w for w in v.values())) for d, v in vec.items()}
+    postings = defaultdict(set)
+    for d, v in vec.items():
+        for term in v:
+            postings[term].add(d)
+    want = {}
+    for a, va in vec.items():
+        partners = set().union(*(postings[term] for term in va)) - {a}
+        scored = []
+        for b in partners:
+            vb = vec[b]
+            dot = sum(w * vb[term] for term, w in va.items() if term in vb)
+            scored.append((b, dot / (norm[a] * norm[b])))
+        scored.sort(key=lambda x: (-round(x[1], 6), x[0]))
+        for i, (b, c) in enumerate(scored[:5]):
+            want[(a, i + 1)] = (b, c)
+    got = {(r.doc_id, r.position): (r.other_doc_id, r.cosine) for r in fq.similar_documents(spark, folder).collect()}
+    assert got.keys() == want.keys()
+    mismatched = [k for k in want if got[k][0] != want[k][0]]
+    assert not mismatched
+    assert all(math.isclose(got[k][1], want[k][1], rel_tol=1e-9) for k in want)
+
+
+@pytest.mark.parametrize("block_entries", [1_000_000, 7_000])
+def test_near_duplicate_clusters(spark, data_dir, monkeypatch, block_entries):
+    from termsift.operators import similarity
+
+    monkeypatch.setattr(similarity, "BLOCK_ENTRIES", block_entries)
+    folder = f"{data_dir}/sf0.01"
+    t = pq.read_table(f"{folder}/corpus_files.parquet", columns=["file_id", "file_name", "content"])
+    docs = brute.corpus(zip(t.column("file_id").to_pylist(), t.column("file_name").to_pylist(), t.column("content").to_pylist()))
+    vec = defaultdict(dict)
+    for (term, d), w in brute.index(docs).items():
+        vec[d][term] = w
+    norm = {d: math.sqrt(sum(w * w for w in v.values())) for d, v in vec.items()}
+    names = sorted(vec)
+    parent = {d: d for d in names}
+
+    def find(x):
+        while parent[x] != x:
+            x = parent[x]
+        return x
+
+    for i, a in enumerate(names):
+        for b in names[i + 1:]:
+            va, vb = vec[a], vec[b]
+            small, large = (va, vb) if len(va) < len(vb) else (vb, va)
+            dot = sum(w * large[term] for term, w in small.items() if term in large)
+            if dot / (norm[a] * norm[b]) >= 0.9:
+                x, y = find(a), find(b)
+                if x != y:
+                    parent[max(x, y)] = min(x, y)
+    groups = defaultdict(list)
+    for d in names:
+        groups[find(d)].append(d)
+    want = {d: (min(g), len(g)) for g in groups.values() if len(g) > 1 for d in g}
+    got = {r.doc_id: (r.cluster_id, r.cluster_size) for r in fq.near_duplicate_clusters(spark, folder).collect()}
+    assert got == want
