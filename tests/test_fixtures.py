@@ -223,7 +223,7 @@ def test_near_duplicates_and_neighbours(spark):
     rows = [
         ("a", "alpha beta gamma delta epsilon"),
         ("b", "alpha beta gamma delta epsilon"),
-        ("c", "alpha beta gamma delta epsilon zeta"),
+        ("c", "alpha beta gamma delta epsilon alpha"),
         ("d", "omega psi chi"),
         ("e", "omega psi chi phi"),
         ("f", "unrelated words only here"),
