@@ -16,6 +16,7 @@ from termsift.operators import answers as an
 from termsift.operators import approx as ap
 from termsift.operators import changes as ch
 from termsift.operators import collections as co
+from termsift.operators import cooccurrence as oc
 from termsift.operators import documents as dm
 from termsift.operators import index as ix
 from termsift.operators import judgments as jd
@@ -625,3 +626,8 @@ def near_duplicate_clusters(spark: SparkSession, folder: str, threshold: float =
     index = cp.corpus_index(files).checkpoint(eager=True)
     norms = dm.document_vector_norms(index, src.corpus_documents(files))
     return sim.near_duplicate_clusters(index, norms, threshold)
+
+
+def term_cooccurrence(spark: SparkSession, folder: str, min_docs: int = 100) -> DataFrame:
+    """``(term_a, term_b, n_docs, df_a, df_b)`` for term pairs sharing many documents."""
+    return oc.term_cooccurrence(word_counts(spark, folder).checkpoint(eager=True), min_docs)

@@ -480,3 +480,22 @@ def test_near_duplicate_clusters(spark, data_dir, monkeypatch, block_entries):
     want = {d: (min(g), len(g)) for g in groups.values() if len(g) > 1 for d in g}
     got = {r.doc_id: (r.cluster_id, r.cluster_size) for r in fq.near_duplicate_clusters(spark, folder).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("block_entries", [1_000_000, 20_000])
+def test_term_cooccurrence(spark, folder, counts, monkeypatch, block_entries):
+    from termsift.operators import cooccurrence
+
+    monkeypatch.setattr(cooccurrence, "BLOCK_ENTRIES", block_entries)
+    docs_of = defaultdict(set)
+    for term, d in counts:
+        docs_of[term].add(d)
+    frequent = sorted(t for t, ds in docs_of.items() if len(ds) >= 100)
+    want = {}
+    for i, a in enumerate(frequent):
+        for b in frequent[i + 1:]:
+            n = len(docs_of[a] & docs_of[b])
+            if n >= 100:
+                want[(a, b)] = (n, len(docs_of[a]), len(docs_of[b]))
+    got = {(r.term_a, r.term_b): (r.n_docs, r.df_a, r.df_b) for r in fq.term_cooccurrence(spark, folder).collect()}
+    assert got == want
