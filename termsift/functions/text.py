@@ -96,6 +96,18 @@ def gunzip(content: pd.Series) -> pd.Series:
     return gunzip_series(content)
 
 
+def utc_hour(ts: Column | str) -> Column:
+    """Start of the UTC hour holding ``ts``, whatever the session time zone."""
+    hour_us = F.lit(3_600_000_000)
+    return F.timestamp_micros(F.floor(F.unix_micros(_col(ts)) / hour_us).cast("bigint") * hour_us)
+
+
+def utc_month(ts: Column | str) -> Column:
+    """First day of the UTC calendar month holding ``ts``, whatever the session time zone."""
+    day = F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / F.lit(86_400_000_000)).cast("int"))
+    return F.trunc(day, "month")
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 

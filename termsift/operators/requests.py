@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termsift.functions.text import strip_query
+from termsift.functions.text import strip_query, utc_hour
 from termsift.operators.ranking import top_rows
 
 
@@ -41,7 +41,7 @@ def hourly_volume(requests: DataFrame, late_after_seconds: int = 3600) -> DataFr
     blank = F.coalesce(strip_query("query_text"), F.lit("")) == F.lit("")
     late = (F.unix_micros("received_at") - F.unix_micros("requested_at")) > F.lit(late_after_seconds * 1_000_000)
     return (
-        requests.groupBy(F.date_trunc("hour", "requested_at").alias("hour_start"))
+        requests.groupBy(utc_hour("requested_at").alias("hour_start"))
         .agg(
             F.count(F.lit(1)).alias("n_requests"),
             F.sum(blank.cast("bigint")).alias("n_blank"),

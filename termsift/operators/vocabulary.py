@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from termsift.functions.text import token_pieces
+from termsift.functions.text import token_pieces, utc_month
 from termsift.sources.corpus import file_texts
 
 
@@ -17,7 +17,7 @@ def vocabulary_growth(listing: DataFrame) -> DataFrame:
     ``min`` combined map-side; the per-month table is small (one row per
     month) and is accumulated in order.
     """
-    texts = file_texts(listing).select("file_id", F.trunc(F.to_date("modified_at"), "month").alias("month"), "text")
+    texts = file_texts(listing).select("file_id", utc_month("modified_at").alias("month"), "text")
     first_month = (
         texts.select("month", F.explode(token_pieces("text")).alias("term"))
         .where(F.col("term") != "")

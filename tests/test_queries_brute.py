@@ -499,3 +499,94 @@ def test_term_cooccurrence(spark, folder, counts, monkeypatch, block_entries):
                 want[(a, b)] = (n, len(docs_of[a]), len(docs_of[b]))
     got = {(r.term_a, r.term_b): (r.n_docs, r.df_a, r.df_b) for r in fq.term_cooccurrence(spark, folder).collect()}
     assert got == want
+
+
+def test_vocabulary_growth(spark, folder, files):
+    from datetime import timezone
+
+    seen, first, n_files = set(), {}, defaultdict(set)
+    for f in files:
+        if f["file_name"].startswith(("_", ".")) or f["file_id"] in seen:
+            continue
+        seen.add(f["file_id"])
+        ts = f["modified_at"].astimezone(timezone.utc)
+        month = ts.date().replace(day=1)
+        n_files[month].add(f["file_id"])
+        for line in brute.lines(brute.decode(f["file_name"], f["content"])):
+            for t in brute.tokenize_line(line):
+                if t not in first or month < first[t]:
+                    first[t] = month
+    new = Counter(first.values())
+    total, want = 0, {}
+    for m in sorted(n_files):
+        total += new[m]
+        want[m] = (len(n_files[m]), new[m], total)
+    got = {r.month: (r.n_files, r.new_terms, r.cumulative_terms) for r in fq.vocabulary_growth(spark, folder).collect()}
+    assert got == want
+
+
+def test_request_log_reports(spark, folder, counts):
+    reqs = _rows(folder, "search_requests")
+    zero = {r.request_id for r in fq.zero_result_requests(spark, folder).collect()}
+    per = defaultdict(lambda: [0, set(), 0])
+    for r in reqs:
+        p = per[r["collection_id"]]
+        p[0] += 1
+        text = (r["query_text"] or "").strip()
+        if text:
+            p[1].add(text)
+        p[2] += r["request_id"] in zero
+    want = {c: (n, len(t), z) for c, (n, t, z) in per.items()}
+    got = {r.collection_id: (r.n_requests, r.n_texts, r.n_zero) for r in fq.requests_per_collection(spark, folder).collect()}
+    assert got == want
+    df = Counter(t for t, _ in counts)
+    stats = defaultdict(lambda: [0, 0])
+    for r in reqs:
+        for t, n in brute.query_tokens(r["query_text"]).items():
+            stats[t][0] += 1
+            stats[t][1] += n
+    want_terms = {t: (a, b, df.get(t, 0)) for t, (a, b) in stats.items()}
+    got_terms = {r.term: (r.n_requests, r.total_qtf, r.df) for r in fq.query_term_statistics(spark, folder).collect()}
+    assert got_terms == want_terms
+
+
+def test_evaluate_rankings(spark, folder, index):
+    rows = _rows(folder, "judgments")
+    pairs = defaultdict(list)
+    for r in rows:
+        pairs[(r["topic_text"], r["file_name"])].append(r)
+    grades = defaultdict(dict)
+    for (topic, doc), rs in pairs.items():
+        graded = [r for r in rs if r["grade"] is not None]
+        if graded:
+            grades[topic][doc] = max(graded, key=lambda r: (r["judged_at"], r["judgment_id"]))["grade"]
+    want = {}
+    for topic, g in grades.items():
+        top = brute.rank(brute.search(index, topic.strip()))[:10]
+        rel = sum(1 for _, d, _ in top if g.get(d, 0) >= 1)
+        judged = sum(1 for _, d, _ in top if d in g)
+        dcg = sum((2 ** g.get(d, 0) - 1) / math.log2(rank + 1) for rank, d, _ in top)
+        ideal = sorted(g.values(), reverse=True)[:10]
+        idcg = sum((2 ** v - 1) / math.log2(i + 2) for i, v in enumerate(ideal))
+        ndcg = dcg / idcg if idcg > 0 else None
+        want[topic] = (sum(1 for v in g.values() if v >= 1), rel / 10, judged / 10, ndcg)
+    got = {r.topic_text: (r.n_relevant, r.precision_at_10, r.judged_at_10, r.ndcg_at_10) for r in fq.evaluate_rankings(spark, folder).collect()}
+    assert got.keys() == want.keys()
+    for t in want:
+        assert got[t][:3] == want[t][:3]
+        assert _close(got[t][3], want[t][3])
+
+
+def test_estimates_within_bounds(spark, folder, counts, docs):
+    df = Counter(t for t, _ in counts)
+    est = {r.term: r.df_est for r in fq.approx_document_frequency(spark, folder).collect()}
+    assert est.keys() == df.keys()
+    errors = [abs(est[t] - df[t]) / df[t] for t in df]
+    assert sum(e <= 0.05 for e in errors) >= 0.95 * len(errors) and max(errors) <= 0.2
+    assert all(1 <= est[t] <= len(docs) for t in est)
+    r = fq.approx_distinct_terms(spark, folder).collect()[0]
+    assert abs(r.n_terms_est - len(df)) <= 0.03 * len(df) and r.n_tokens == sum(counts.values())
+    sample = [x.doc_id for x in fq.sample_documents(spark, folder).collect()]
+    n, f = len(docs), 0.1
+    assert len(set(sample)) == len(sample) and set(sample) <= set(docs)
+    assert abs(len(sample) - f * n) <= 4 * math.sqrt(f * (1 - f) * n)
