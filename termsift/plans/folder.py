@@ -375,9 +375,24 @@ def late_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents added, removed or changed by the change feed."""
+    """Documents added, removed or changed by the change feed.
+
+    Only documents named by a changed file (before or after the change) can
+    differ, so both corpora are restricted to those names before any file
+    is decoded; the unchanged bulk of the corpus is never read twice.
+    """
     before = listing(spark, folder)
-    after = ch.apply_file_changes(before, changes(spark, folder))
+    feed = changes(spark, folder)
+    after = ch.apply_file_changes(before, feed)
+    touched = ch.dedup_file_changes(feed).select("file_id").distinct()
+    names = (
+        before.join(touched, "file_id", "left_semi")
+        .select("file_name")
+        .unionByName(after.join(touched, "file_id", "left_semi").select("file_name"))
+        .distinct()
+    )
+    before = before.join(names, "file_name", "left_semi")
+    after = after.join(names, "file_name", "left_semi")
     return ch.document_changes(
         _real_lines(before), _real_lines(after), src.corpus_documents(before), src.corpus_documents(after)
     )
