@@ -382,17 +382,12 @@ def document_changes(spark: SparkSession, folder: str) -> DataFrame:
     is decoded; the unchanged bulk of the corpus is never read twice.
     """
     before = listing(spark, folder)
-    feed = changes(spark, folder)
-    after = ch.apply_file_changes(before, feed)
-    touched = ch.dedup_file_changes(feed).select("file_id").distinct()
-    names = (
-        before.join(touched, "file_id", "left_semi")
-        .select("file_name")
-        .unionByName(after.join(touched, "file_id", "left_semi").select("file_name"))
-        .distinct()
-    )
+    feed = ch.dedup_file_changes(changes(spark, folder))
+    touched = feed.select("file_id").distinct()
+    arriving = ch.winning_changes(feed).where(F.col("change_kind") != "delete").select("file_name")
+    names = before.join(touched, "file_id", "left_semi").select("file_name").unionByName(arriving).distinct()
     before = before.join(names, "file_name", "left_semi")
-    after = after.join(names, "file_name", "left_semi")
+    after = ch.apply_file_changes(before, feed).join(names, "file_name", "left_semi")
     return ch.document_changes(
         _real_lines(before), _real_lines(after), src.corpus_documents(before), src.corpus_documents(after)
     )
