@@ -590,3 +590,111 @@ def test_estimates_within_bounds(spark, folder, counts, docs):
     n, f = len(docs), 0.1
     assert len(set(sample)) == len(sample) and set(sample) <= set(docs)
     assert abs(len(sample) - f * n) <= 4 * math.sqrt(f * (1 - f) * n)
+
+
+def _popular(folder):
+    per_text = Counter()
+    for r in _rows(folder, "search_requests"):
+        q = (r["query_text"] or "").strip()
+        if q:
+            per_text[q] += 1
+    return sorted(per_text.items(), key=lambda kv: (-kv[1], kv[0]))[0][0]
+
+
+def test_query_views(spark, folder, index, docs):
+    query = _popular(folder)
+    q = brute.query_tokens(query)
+    per_doc = defaultdict(dict)
+    for (t, d), w in index.items():
+        per_doc[d][t] = w
+    cover = {}
+    for d, ws in per_doc.items():
+        hit = [t for t in q if t in ws]
+        if hit:
+            cover[d] = (len(hit), len(q), sum(ws[t] * q[t] for t in hit))
+    got = {r.doc_id: (r.matched_terms, r.query_terms, r.score) for r in fq.query_term_coverage(spark, folder).collect()}
+    assert got.keys() == cover.keys()
+    assert all(got[d][:2] == cover[d][:2] and _close(got[d][2], cover[d][2]) for d in cover)
+    n = len(docs)
+    df = Counter(t for t, _ in index)
+    qvec = {t: c * math.log10(1 + n / df[t]) for t, c in q.items() if t in df}
+    qnorm = math.sqrt(sum(v * v for v in qvec.values()))
+    cos = {}
+    for d, ws in per_doc.items():
+        dot = sum(ws[t] * v for t, v in qvec.items() if t in ws)
+        if dot > 0:
+            cos[d] = dot / (math.sqrt(sum(w * w for w in ws.values())) * qnorm)
+    want = [(i + 1, d) for i, (d, _) in enumerate(sorted(cos.items(), key=lambda kv: (-round(kv[1], 6), kv[0])))]
+    got_cos = [(r["rank"], r.doc_id) for r in fq.cosine_ranked_search(spark, folder).orderBy("rank").collect()]
+    assert got_cos == want
+
+
+def test_pseudo_relevance_feedback(spark, folder, index):
+    terms = dict(brute.query_tokens(_popular(folder)))
+    per_doc = defaultdict(dict)
+    for (t, d), w in index.items():
+        per_doc[d][t] = w
+    for _ in range(2):
+        ranked = brute.rank(brute.search(index, None) if not terms else _search_terms(index, terms))
+        best = [d for _, d, _ in ranked[:10]]
+        if not best:
+            break
+        weight = Counter()
+        for d in best:
+            for t, w in per_doc[d].items():
+                if t not in terms:
+                    weight[t] += w
+        for t, _ in sorted(weight.items(), key=lambda kv: (-kv[1], kv[0]))[:5]:
+            terms[t] = 1
+    want = [(r, d) for r, d, _ in brute.rank(_search_terms(index, terms))]
+    rows = fq.pseudo_relevance_feedback(spark, folder).orderBy("rank").collect()
+    assert [(r["rank"], r.doc_id) for r in rows] == want
+    assert all(r.n_query_tokens == sum(terms.values()) for r in rows)
+
+
+def _search_terms(index, terms):
+    scores = defaultdict(float)
+    for (t, d), w in index.items():
+        if t in terms:
+            scores[d] += w * terms[t]
+    return dict(scores)
+
+
+def test_collection_top_terms(spark, folder, files):
+    seen, visible = set(), []
+    for f in files:
+        if f["file_name"].startswith(("_", ".")) or f["file_id"] in seen:
+            continue
+        seen.add(f["file_id"])
+        visible.append(f)
+    want = {}
+    for cid in {f["collection_id"] for f in visible if f["collection_id"] is not None}:
+        docs = brute.corpus((f["file_id"], f["file_name"], f["content"]) for f in visible if f["collection_id"] == cid)
+        weight = Counter()
+        for (t, _), w in brute.index(docs).items():
+            weight[t] += w
+        for i, (t, w) in enumerate(sorted(weight.items(), key=lambda kv: (-round(kv[1], 6), kv[0]))[:20]):
+            want[(cid, i + 1)] = t
+    got = {(r.collection_id, r.position): r.term for r in fq.collection_top_terms(spark, folder).collect()}
+    assert got == want
+
+
+def test_length_quantiles_and_sampled_idf(spark, folder, docs, counts):
+    lengths = Counter()
+    for (t, d), c in counts.items():
+        lengths[d] += c
+    values = sorted(lengths.get(d, 0) for d in docs)
+    n = len(values)
+    for r in fq.approx_length_quantiles(spark, folder).collect():
+        lo = sum(v < r.value for v in values)
+        hi = sum(v <= r.value for v in values)
+        # Some rank of the returned value lies within 1% of N of p * N.
+        assert lo - 0.01 * n <= r.p * n <= hi + 0.01 * n
+    # The estimate is exactly the idf of the sampled documents.
+    sample = {r.doc_id for r in fq.sample_documents(spark, folder).collect()}
+    sampled_counts = {(t, d): c for (t, d), c in counts.items() if d in sample}
+    df_s = Counter(t for t, _ in sampled_counts)
+    want = {t: math.log10(1 + len(sample) / c) for t, c in df_s.items()}
+    est = {r.term: r.idf_est for r in fq.sampled_idf(spark, folder).collect()}
+    assert est.keys() == want.keys()
+    assert all(_close(est[t], want[t]) for t in want)
