@@ -339,7 +339,7 @@ def evaluate_rankings(spark: SparkSession, folder: str) -> DataFrame:
     topics = resolved.select(F.lit(None).cast("bigint").alias("collection_id"), F.col("topic_text").alias("query_text"))
     topics = topics.distinct().withColumn("request_id", F.lit(0).cast("bigint")).withColumn("top_k", F.lit(None))
     texts = an.request_texts(topics).alias("t")
-    ranked = an.rank_texts(listing(spark, folder), texts).where(F.col("rank") <= jd.EVAL_DEPTH)
+    ranked = an.top_texts(listing(spark, folder), texts, jd.EVAL_DEPTH)
     pairs = resolved.select("topic_text").distinct().select(
         "topic_text", F.when(rq.strip_query("topic_text") != "", rq.strip_query("topic_text")).alias("query_text")
     )
