@@ -26,7 +26,8 @@ _WORD_ON_OWN_LINE = "\n$1\n"
 
 # A line ends at LF, CRLF or a lone CR.
 LINE_BREAK = "\r\n|\r|\n"
-_FINAL_LINE_BREAK = "(\r\n|\r|\n)$"
+# \z is the very end of the text (``$`` would also match before a last line break).
+_FINAL_LINE_BREAK = "(\r\n|\r|\n)\\z"
 
 BYTE_ORDER_MARK = "\ufeff"
 REPLACEMENT_CHARACTER = "\ufffd"
@@ -53,7 +54,7 @@ def strip_query(text: Column | str) -> Column:
     Whitespace is ASCII white space, the separators U+001C to U+001F, U+0085
     and every Unicode space separator; queries are tokenized after stripping.
     """
-    return F.regexp_replace(_col(text), r"^[\s\x1c-\x1f\x85\p{Z}]+|[\s\x1c-\x1f\x85\p{Z}]+$", "")
+    return F.regexp_replace(_col(text), r"^[\s\x1c-\x1f\x85\p{Z}]+|[\s\x1c-\x1f\x85\p{Z}]+\z", "")
 
 
 def split_lines(text: Column | str) -> Column:

@@ -62,7 +62,7 @@ def decode(file_name: str, content: bytes) -> str:
 def lines(text: str) -> list[str]:
     if text == "":
         return []
-    body = re.sub(r"(\r\n|\r|\n)$", "", text)
+    body = re.sub(r"(\r\n|\r|\n)\Z", "", text)
     return re.split(r"\r\n|\r|\n", body)
 
 

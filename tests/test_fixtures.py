@@ -136,6 +136,8 @@ def test_listing_rules(spark):
         (".d.txt", b"dot"),
         ("a.txt", b"\n\nlast"),
         ("blank.txt", b"\n"),
+        ("twice.txt", b"a\n\n"),
+        ("crlf.txt", b"b\r\n\r\n"),
     ]
     listing = _listing(spark, files)
     lines = sorted((r.doc_id, r.text) for r in src.read_corpus(listing).collect())
@@ -143,14 +145,16 @@ def test_listing_rules(spark):
         [
             ("a.txt", "x"), ("a.txt", "y"), ("a.txt", "z"), ("a.txt", ""), ("a.txt", ""), ("a.txt", "last"),
             ("empty.txt", ""), ("my f+1.txt", "sp"), ("bom.txt", "bom"), ("bad.txt", "a�b"),
-            ("z.txt.gz", "gz"), ("blank.txt", ""),
+            ("z.txt.gz", "gz"), ("blank.txt", ""), ("twice.txt", "a"), ("twice.txt", ""),
+            ("crlf.txt", "b"), ("crlf.txt", ""),
         ]
     )
-    assert ix.corpus_size(src.corpus_documents(listing)).collect()[0].n_docs == 7
+    assert ix.corpus_size(src.corpus_documents(listing)).collect()[0].n_docs == 9
     audit = {r.file_name: r for r in src.file_audit(listing).collect()}
     assert audit["bom.txt"].has_bom and audit["bad.txt"].invalid_bytes == 1
     assert audit["z.txt.gz"].decoded_bytes == 3 and audit["z.txt.gz"].compressed
     assert audit["_h.txt"].hidden and audit["blank.txt"].lines == 1 and audit["empty.txt"].lines == 0
+    assert audit["twice.txt"].lines == 2 and audit["crlf.txt"].lines == 2
 
 
 def test_directory_listing(spark, scratch):
