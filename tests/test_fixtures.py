@@ -197,12 +197,13 @@ def test_stored_text_lines(spark):
         (6, "r", "counts", "p", 6, "a b\t2"),
         (7, "r", "scores", "p", 7, "my doc\t-2.5e-3"),
         (8, "r", "scores", "p", 8, "d\t"),
+        (9, "r", "scores", "p", 9, "d\t1.0\r"),
     ]
     df = spark.createDataFrame(lines, "line_id bigint, run_name string, kind string, part_file string, line_no bigint, line string")
     got = {r.line_no: (r.term, r.doc_id, r.value) for r in rs.read_result_lines(df).collect()}
     assert got == {1: ("#", "f", 1.0), 2: ("#####", "f", 1.0), 3: (".\t(", "my f=1", 0.3), 7: (None, "my doc", -0.0025)}
     bad = {r.line_id: r.reason for r in rs.quarantine_lines(df).collect()}
-    assert bad == {4: "no_tab", 5: "bad_value", 6: "no_delimiter", 8: "bad_value"}
+    assert bad == {4: "no_tab", 5: "bad_value", 6: "no_delimiter", 8: "bad_value", 9: "bad_value"}
 
 
 def test_write_and_read_text(spark, scratch):
