@@ -243,3 +243,12 @@ def test_near_duplicates_and_neighbours(spark):
     near = {(r.doc_id, r.position): r.other_doc_id for r in sim.similar_documents(index, norms, 2).collect()}
     assert near[("a", 1)] == "b" and near[("a", 2)] == "c"
     assert ("f", 1) not in near and ("g", 1) not in near
+
+
+def test_duplicate_documents_by_counts(spark):
+    from termsift.operators import documents as dm
+
+    rows = [("x", "b a b"), ("y", "a b b"), ("z", "b a"), ("w", "b\na b"), ("v", ""), ("u", "")]
+    counts = ix.doc_word_count(ix.tokenize(_docs(spark, rows)))
+    got = {r.doc_id: (r.group_id, r.group_size) for r in dm.duplicate_documents(counts).collect()}
+    assert got == {"w": ("w", 3), "x": ("w", 3), "y": ("w", 3)}

@@ -698,3 +698,29 @@ def test_length_quantiles_and_sampled_idf(spark, folder, docs, counts):
     est = {r.term: r.idf_est for r in fq.sampled_idf(spark, folder).collect()}
     assert est.keys() == want.keys()
     assert all(_close(est[t], want[t]) for t in want)
+
+
+def test_search_stored_index(spark, folder):
+    rows = [r for r in _rows(folder, "result_lines") if r["kind"] == "index"]
+    valid = {(r.run_name, r.part_file, r.line_no): r for r in fq.read_results(spark, folder).collect() if r.kind == "index"}
+    first = min(r["run_name"] for r in rows if (r["run_name"], r["part_file"], r["line_no"]) in valid)
+    stored = [v for k, v in valid.items() if k[0] == first]
+    per_term = Counter(v.term for v in stored)
+    top = sorted(per_term.items(), key=lambda kv: (-kv[1], kv[0]))[:3]
+    q = brute.query_tokens(" ".join(t for t, _ in top))
+    want = defaultdict(float)
+    for v in stored:
+        if v.term in q:
+            want[v.doc_id] += v.value * q[v.term]
+    got = {r.doc_id: r.score for r in fq.search_stored_index(spark, folder).collect()}
+    assert got.keys() == want.keys()
+    assert all(_close(got[d], want[d]) for d in want)
+
+
+def test_corpus_as_of(spark, folder, files):
+    changes = list({c["change_id"]: c for c in _rows(folder, "file_changes")}.values())
+    times = sorted(c["changed_at"] for c in changes)
+    midpoint = times[0] + (times[-1] - times[0]) / 2
+    want = _apply(files, [c for c in changes if c["changed_at"] <= midpoint])
+    got = {r.file_id: (r.version, r.path) for r in fq.corpus_as_of_midpoint(spark, folder).collect()}
+    assert got == {fid: (row["version"], row["path"]) for fid, row in want.items()}
