@@ -174,7 +174,7 @@ def build_maintained_index(listing: DataFrame, location: str, replace: bool = Fa
         location,
         {"meta": meta, "file_counts": counts, "index": _index_from_file_counts(counts, meta)},
         replace,
-        {"file_counts": ["file_id"], "index": ["term", "doc_id"]},
+        {"index": ["term", "doc_id"]},
     )
     return store.read_current(spark, location, "index")
 
@@ -191,7 +191,9 @@ def incremental_index_update(location: str, changes: DataFrame) -> DataFrame:
     meta = store.read_current(spark, location, "meta")
     old_counts = store.read_current(spark, location, "file_counts")
     state = meta.withColumn("content", F.lit(None).cast("binary"))
-    merged = ch.merge_changes(state, ch.dedup_file_changes(changes))
+    # The merged listing and the new counts feed several outputs; store each
+    # once so the change batch is merged and tokenized only once.
+    merged = ch.merge_changes(state, ch.dedup_file_changes(changes)).checkpoint(eager=True)
     before = meta.select("file_id", F.col("version").alias("old_version"), F.col("change_id").alias("old_change"))
     touched = merged.join(before, "file_id", "left").where(
         F.col("old_version").isNull()
@@ -200,13 +202,13 @@ def incremental_index_update(location: str, changes: DataFrame) -> DataFrame:
     )
     fresh = _file_counts(touched.where(~F.col("deleted")).select(*ch.LISTING_OUTPUT))
     kept = old_counts.join(touched.select("file_id"), "file_id", "left_anti")
-    new_counts = kept.unionByName(fresh)
+    new_counts = kept.unionByName(fresh).checkpoint(eager=True)
     new_meta = merged.select(*_META)
     store.write_version(
         location,
         {"meta": new_meta, "file_counts": new_counts, "index": _index_from_file_counts(new_counts, new_meta)},
         replace=True,
-        sort_by={"file_counts": ["file_id"], "index": ["term", "doc_id"]},
+        sort_by={"index": ["term", "doc_id"]},
     )
     return store.read_current(spark, location, "index")
 
