@@ -130,7 +130,7 @@ def _parts(words: int, percent: int):
     return run
 
 
-def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Candidate pairs from rows sorted by key and set.
 
     A key with up to ``SMALL_GROUP`` sets gives all their pairs.  A larger one
@@ -212,21 +212,27 @@ class _Verifier:
             .select("a", "b", "a_id", "b_id"),
             "near-pairs",
         )
-        ends = near.select("a_id", "a").union(near.select("b_id", "b")).toDF("id", "set_id")
-        wanted = stored(ends.distinct(), "near-sets")
-        shingled = self.texts.join(wanted, "id").select("set_id", "text").dropDuplicates(["set_id"])
-        arrays = stored(
-            shingled.mapInArrow(_shingle_arrays(self.words), "set_id bigint, shingles array<bigint>"), "shingle-sets"
-        )
-        sides = near.select("a", "b")
-        for end in "ab":
-            sides = sides.join(arrays.toDF(end, f"{end}_set"), end)
-        shared = F.size(F.array_intersect("a_set", "b_set"))
-        union = F.size("a_set") + F.size("b_set") - shared
-        return stored(sides.where(100 * shared >= p * union).select("a", "b"), "links")
+        return verified_links(near, self.texts, self.words, p)
 
 
-def _further_pairs(common: DataFrame, labels: DataFrame) -> DataFrame:
+def verified_links(near: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs ``(a, b)`` whose texts' shingle sets are similar enough, stored.
+
+    ``near`` is ``(a, b, a_id, b_id)``, where the ids name rows of ``texts``, ``(id, text)``.
+    """
+    ends = near.select("a_id", "a").union(near.select("b_id", "b")).toDF("id", "set_id")
+    wanted = stored(ends.distinct(), "near-sets")
+    shingled = texts.join(wanted, "id").select("set_id", "text").dropDuplicates(["set_id"])
+    arrays = stored(shingled.mapInArrow(_shingle_arrays(words), "set_id bigint, shingles array<bigint>"), "shingle-sets")
+    sides = near.select("a", "b")
+    for end in "ab":
+        sides = sides.join(arrays.toDF(end, f"{end}_set"), end)
+    shared = F.size(F.array_intersect("a_set", "b_set"))
+    union = F.size("a_set") + F.size("b_set") - shared
+    return stored(sides.where(100 * shared >= percent * union).select("a", "b"), "links")
+
+
+def further_pairs(common: DataFrame, labels: DataFrame) -> DataFrame:
     """Pairs that may be linked only through parts that many sets share.
 
     Those are pairs of sets that both have more common parts than spare ones.
@@ -265,14 +271,14 @@ def link_similar_documents(
     keyed = known.select("text").mapInArrow(_parts(words, percent), "key bigint, set_id bigint, deal int, left int")
     met = keyed.repartition("key").sortWithinPartitions("key", "set_id")
     schema = "a bigint, b bigint, key bigint, deal bigint, left bigint, common bigint"
-    met = stored(met.mapInArrow(_meet, schema), "met")
+    met = stored(met.mapInArrow(meet, schema), "met")
 
     verified = _Verifier(known, sets, words, percent)
     links = verified(met.where("a != b").select("a", "b").distinct())
     labels = connected_components(links)
     common = met.where("common = 1")
     if not common.isEmpty():
-        further = stored(_further_pairs(common, labels), "further-pairs")
+        further = stored(further_pairs(common, labels), "further-pairs")
         if not further.isEmpty():
             labels = connected_components(links.unionByName(verified(further)))
 
