@@ -7,8 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termsift.llm import archives as web
 from termsift.llm import byte_pairs, fingerprints, mixing, quality_rules, sanitise, shingle_join
 from termsift.plans.catalog import table
+from termsift.session import scratch_location
 
 
 def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,3 +83,10 @@ def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
         fingerprints.likeness("fingerprint", "edited_fingerprint").alias("near_edited"),
         fingerprints.likeness("fingerprint", "next_fingerprint").alias("near_next"),
     )
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive all pages, then list the captures read back from the archives."""
+    archives = scratch_location(spark, "archives")
+    web.write_archives(table(spark, folder, "pages"), archives)
+    return web.capture_histories(spark, archives)
