@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termsift.llm import archives as web
-from termsift.llm import byte_pairs, fingerprints, mixing, quality_rules, sanitise, shingle_join
+from termsift.llm import byte_pairs, fingerprints, mixing, perplexity, quality_rules, sanitise, shingle_join
 from termsift.plans.catalog import table
 from termsift.session import scratch_location
 
@@ -90,3 +90,9 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     archives = scratch_location(spark, "archives")
     web.write_archives(table(spark, folder, "pages"), archives)
     return web.capture_histories(spark, archives)
+
+
+def trusted_text_perplexity(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents read like those labelled as good and harmless."""
+    trusted = table(spark, folder, "labels").where("quality = 1 and toxic = 0")
+    return perplexity.classify(table(spark, folder, "documents"), trusted)

@@ -40,7 +40,11 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 class WordHasher:
-    """Hashes the words of text columns; one instance serves one task."""
+    """Hashes the words of text columns; one instance serves one task.
+
+    While a chunk is used, ``data``, ``starts`` and ``ends`` are its bytes and
+    where its words begin and end.
+    """
 
     def __init__(self) -> None:
         seed = np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
@@ -82,6 +86,7 @@ class WordHasher:
             np.logical_or(gap[: n - 1], cut[1:n], out=before[1:])
         starts = np.flatnonzero(~gap[:n] & before)
         ends = np.flatnonzero(~gap[:n] & (gap[1:] | cut[1:])) + 1
+        self.data, self.starts, self.ends = data, starts, ends
         sums = np.zeros(n + 1, np.uint64)
         np.cumsum(self.value[data] * self.power[:n], out=sums[1:])
         hashes = mix((sums[ends] - sums[starts]) * self.inverse[starts])
