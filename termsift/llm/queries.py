@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termsift.llm import archives as web
-from termsift.llm import byte_pairs, fingerprints, mixing, perplexity, quality_rules, sanitise, shingle_join
+from termsift.llm import byte_pairs, fingerprints, language_model, mixing, perplexity, quality_rules, sanitise, shingle_join
 from termsift.plans.catalog import table
 from termsift.session import scratch_location
 
@@ -96,3 +96,9 @@ def trusted_text_perplexity(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents read like those labelled as good and harmless."""
     trusted = table(spark, folder, "labels").where("quality = 1 and toxic = 0")
     return perplexity.classify(table(spark, folder, "documents"), trusted)
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probabilities of all documents, learned from four fifths of them."""
+    held_out = "crc32(cast(cast(doc_id as string) as binary)) % 5 = 1"
+    return language_model.score_documents(table(spark, folder, "documents"), held_out=held_out)
