@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termsift.llm import archives as web
-from termsift.llm import byte_pairs, fingerprints, language_model, mixing, perplexity, quality_rules, sanitise, shingle_join
+from termsift.llm import byte_pairs, fingerprints, language_model, mixing, passages, perplexity, quality_rules, sanitise, shingle_join
 from termsift.plans.catalog import table
 from termsift.session import scratch_location
 
@@ -102,3 +102,8 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log-probabilities of all documents, learned from four fifths of them."""
     held_out = "crc32(cast(cast(doc_id as string) as binary)) % 5 = 1"
     return language_model.score_documents(table(spark, folder, "documents"), held_out=held_out)
+
+
+def passages_in_several_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words or more that a document shares with another."""
+    return passages.repeated_passages(table(spark, folder, "documents"))
