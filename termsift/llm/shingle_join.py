@@ -30,6 +30,7 @@ from termsift.operators.components import connected_components
 
 # A part shared by more distinct sets than this is compared star-wise.
 SMALL_GROUP = 16
+LEAST_BITS = 2
 SKETCH = [f"s{i}" for i in range(4)]
 
 
@@ -94,8 +95,8 @@ def _describe(words: int):
 def _parts(words: int, percent: int):
     """The join keys of each distinct set: one per agreeing part of its sketch.
 
-    A part without set bits says nothing and is left out.  A set with more
-    of those than spare parts also deals its shingles over the parts in other
+    A part with fewer than ``LEAST_BITS`` set bits says little and is left out.
+    A set with more of those than spare parts also deals its shingles over the parts in other
     ways, until one leaves enough; its partners meet it there or earlier.
     """
 
@@ -108,13 +109,13 @@ def _parts(words: int, percent: int):
                     continue
                 seen.add(name)
                 for window, d in windows.of(len(s)):
-                    spare, deal = max(1, d // 8), 0
+                    spare, deal = max(1, d // 6), 0
                     while d:
                         parts = d + 1 + spare
                         dealt = mix(s + np.uint64(deal)) if deal else s
                         part = ((dealt >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
                         bits = _parity((part * np.uint64(64) + (dealt & np.uint64(63))).astype(np.int64), parts)
-                        full = np.flatnonzero(bits)
+                        full = np.flatnonzero(np.bitwise_count(bits.view(np.uint64)) >= LEAST_BITS)
                         place = mix(np.uint64((window << 40) + (deal << 32)) + full.astype(np.uint64))
                         keys = mix(bits[full].view(np.uint64) + place).view(np.int64)
                         left = spare - (parts - len(full))
@@ -133,9 +134,10 @@ def _parts(words: int, percent: int):
 def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Candidate pairs from rows sorted by key and set.
 
-    A key with up to ``SMALL_GROUP`` sets gives all their pairs.  A larger one
-    gives a row for each set with the key's first set, and keeps key, deal and
-    left for later; rows stream, so no group is held whole.
+    A key with up to ``SMALL_GROUP`` sets gives all their pairs, with the larger
+    ``left`` of the two.  A larger one gives a row for each set with the key's
+    first set, and keeps key, deal and left for later; rows stream, so no group
+    is held whole.
     """
     names = ["key", "set_id", "deal", "left"]
 
@@ -149,7 +151,9 @@ def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out = []
         for gap in range(1, min(SMALL_GROUP, int(size.max()))):
             at = np.flatnonzero((group[gap:] == group[:-gap]) & (sizes[gap:] <= SMALL_GROUP))
-            out.append(np.column_stack([rows[at, 1], rows[at + gap, 1], np.zeros((len(at), 4), np.int64)]))
+            left = np.maximum(rows[at, 3], rows[at + gap, 3])
+            none = np.zeros(len(at), np.int64)
+            out.append(np.column_stack([rows[at, 1], rows[at + gap, 1], none, rows[at, 2], left, none]))
         large = np.flatnonzero(sizes > SMALL_GROUP)
         out.append(star(rows[large], rows[first[group[large]], 1]))
         return np.concatenate(out)
@@ -232,6 +236,21 @@ def verified_links(near: DataFrame, texts: DataFrame, words: int, percent: int)
     return stored(sides.where(100 * shared >= percent * union).select("a", "b"), "links")
 
 
+def often_met(met: DataFrame) -> DataFrame:
+    """The pairs ``(a, b)`` that agree in as many parts as linked sets must.
+
+    Linked sets agree in more parts than ``left``, the spare ones less those
+    left out.  Some of these may be common parts, where not all pairs met.
+    """
+    common = met.where("common = 1").groupBy("b", "deal").agg(F.count(F.lit(1)).alias("n"))
+    pairs = met.where("common = 0").groupBy("a", "b", "deal").agg(F.count(F.lit(1)).alias("times"), F.max("left").alias("left"))
+    for end in "ab":
+        pairs = pairs.join(common.toDF(end, "deal", f"{end}_common"), [end, "deal"], "left")
+    unseen = F.least(F.coalesce("a_common", F.lit(0)), F.coalesce("b_common", F.lit(0)))
+    enough = pairs.where((F.col("left") >= 0) & (F.col("times") + unseen > F.col("left"))).select("a", "b")
+    return enough.union(met.where("common = 1 and a != b").select("a", "b")).distinct()
+
+
 def further_pairs(common: DataFrame, labels: DataFrame) -> DataFrame:
     """Pairs that may be linked only through parts that many sets share.
 
@@ -274,7 +293,7 @@ def link_similar_documents(
     met = stored(met.mapInArrow(meet, schema), "met")
 
     verified = _Verifier(known, sets, words, percent)
-    links = verified(met.where("a != b").select("a", "b").distinct())
+    links = verified(often_met(met))
     labels = connected_components(links)
     common = met.where("common = 1")
     if not common.isEmpty():
