@@ -110,7 +110,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     labels = connected_components(links)
     common = met.where("common = 1")
     if not common.isEmpty():
-        links = links.unionByName(verified(further_pairs(common, labels)))
+        prints = nodes.select(F.col("id").alias("set_id"), "fingerprint")
+        links = links.unionByName(verified(further_pairs(common, labels, prints, likeness("a_fingerprint", "b_fingerprint") >= 0.5)))
         labels = connected_components(links)
     named = nodes.join(labels.withColumnRenamed("node", "id"), "id", "left")
     named = named.select("copy", F.coalesce("component", "id").alias("component_id"))

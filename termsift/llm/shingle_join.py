@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termsift.llm.text_columns import stored
@@ -208,14 +208,7 @@ class _Verifier:
         for end in "ab":
             own = [F.col(c).alias(f"{end}_{c}") for c in ("id", "n_shingles", *SKETCH)]
             pairs = pairs.join(self.sets.select(F.col("set_id").alias(end), *own), end)
-        apart = sum((F.bit_count(F.col(f"a_{c}").bitwiseXOR(F.col(f"b_{c}"))) for c in SKETCH), F.lit(0))
-        both = F.col("a_n_shingles") + F.col("b_n_shingles")
-        near = stored(
-            pairs.where((100 + p) * apart <= (100 - p) * both)
-            .where(100 * F.least("a_n_shingles", "b_n_shingles") >= p * F.greatest("a_n_shingles", "b_n_shingles"))
-            .select("a", "b", "a_id", "b_id"),
-            "near-pairs",
-        )
+        near = stored(pairs.where(maybe_linked(p, "a_", "b_")).select("a", "b", "a_id", "b_id"), "near-pairs")
         return verified_links(near, self.texts, self.words, p)
 
 
@@ -244,27 +237,42 @@ def often_met(met: DataFrame) -> DataFrame:
     """
     common = met.where("common = 1").groupBy("b", "deal").agg(F.count(F.lit(1)).alias("n"))
     pairs = met.where("common = 0").groupBy("a", "b", "deal").agg(F.count(F.lit(1)).alias("times"), F.max("left").alias("left"))
+    pairs = pairs.where("left >= 0")
+    short = pairs.where("times <= left")
     for end in "ab":
-        pairs = pairs.join(common.toDF(end, "deal", f"{end}_common"), [end, "deal"], "left")
-    unseen = F.least(F.coalesce("a_common", F.lit(0)), F.coalesce("b_common", F.lit(0)))
-    enough = pairs.where((F.col("left") >= 0) & (F.col("times") + unseen > F.col("left"))).select("a", "b")
-    return enough.union(met.where("common = 1 and a != b").select("a", "b")).distinct()
+        unseen = common.toDF("set_id", "in_deal", "n")
+        met_elsewhere = (F.col(end) == F.col("set_id")) & (F.col("deal") == F.col("in_deal")) & (F.col("times") + F.col("n") > F.col("left"))
+        short = short.join(unseen, met_elsewhere).select(*pairs.columns)
+    pairs = pairs.where("times > left").union(short)
+    return pairs.select("a", "b").union(met.where("common = 1 and a != b").select("a", "b")).distinct()
 
 
-def further_pairs(common: DataFrame, labels: DataFrame) -> DataFrame:
+def maybe_linked(percent: int, a: str, b: str) -> Column:
+    """Whether two sets' sizes and sketches allow a link; ``a`` and ``b`` are column prefixes."""
+    apart = sum((F.bit_count(F.col(a + c).bitwiseXOR(F.col(b + c))) for c in SKETCH), F.lit(0))
+    x, y = F.col(a + "n_shingles"), F.col(b + "n_shingles")
+    near = (100 + percent) * apart <= (100 - percent) * (x + y)
+    return near & (100 * F.least(x, y) >= percent * F.greatest(x, y))
+
+
+def further_pairs(common: DataFrame, labels: DataFrame, sets: DataFrame, near: Column) -> DataFrame:
     """Pairs that may be linked only through parts that many sets share.
 
     Those are pairs of sets that both have more common parts than spare ones.
-    Sets of one component need no comparison.
+    Sets of one component need no comparison.  ``sets`` describes the sets, and
+    ``near`` is a condition on the descriptions of two, prefixed ``a_`` and
+    ``b_``; pairs that fail it are never put out.
     """
     over = common.groupBy("b", "deal").agg(F.count(F.lit(1)).alias("n"), F.min("left").alias("left")).where("n > left")
     rows = common.join(over.select("b", "deal"), ["b", "deal"], "left_semi").select("key", F.col("b").alias("set_id"))
     rows = rows.join(labels.toDF("set_id", "label"), "set_id", "left").withColumn("label", F.coalesce("label", "set_id"))
     mixed = rows.groupBy("key").agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x != y").select("key")
     rows = rows.join(mixed, "key", "left_semi")
-    other = rows.toDF("key", "b", "b_label")
-    met = rows.toDF("key", "a", "a_label").join(other, "key").where("a < b and a_label != b_label")
-    return met.select("a", "b").distinct()
+    rows = rows.join(sets, "set_id")
+    side = lambda end: rows.select("key", *(F.col(c).alias(f"{end}_{c}") for c in rows.columns if c != "key"))
+    other = side("b").withColumnRenamed("key", "b_key")
+    across = (F.col("key") == F.col("b_key")) & (F.col("a_set_id") < F.col("b_set_id")) & (F.col("a_label") != F.col("b_label"))
+    return side("a").join(other, across & near).select(F.col("a_set_id").alias("a"), F.col("b_set_id").alias("b")).distinct()
 
 
 def link_similar_documents(
@@ -297,7 +305,7 @@ def link_similar_documents(
     labels = connected_components(links)
     common = met.where("common = 1")
     if not common.isEmpty():
-        further = stored(further_pairs(common, labels), "further-pairs")
+        further = stored(further_pairs(common, labels, sets.drop("id"), maybe_linked(percent, "a_", "b_")), "further-pairs")
         if not further.isEmpty():
             labels = connected_components(links.unionByName(verified(further)))
 
