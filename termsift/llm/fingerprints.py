@@ -11,9 +11,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from termsift.llm.shingle_join import further_pairs, meet, verified_links
 from termsift.llm.text_columns import stored
@@ -73,12 +75,11 @@ def add_fingerprints(docs: DataFrame, text_col: str = "text", name: str = "finge
     return docs.mapInArrow(run, schema)
 
 
-def likeness(a: str, b: str) -> Column:
+@F.pandas_udf(T.DoubleType())
+def likeness(a: pd.Series, b: pd.Series) -> pd.Series:
     """The share of equal positions of two binary fingerprints, 0 to 1."""
-    x, y = F.hex(a), F.hex(b)
-    places = F.sequence(F.lit(1), F.lit(4 * PERMUTATIONS - 3), F.lit(4))
-    equal = F.filter(places, lambda i: F.substring(x, i, F.lit(4)) == F.substring(y, i, F.lit(4)))
-    return F.when(F.col(a) == F.col(b), 1.0).otherwise(F.size(equal) / PERMUTATIONS)
+    x, y = (np.frombuffer(b"".join(c), np.uint16).reshape(-1, PERMUTATIONS) for c in (a, b))
+    return pd.Series((x == y).mean(1))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80) -> DataFrame:
@@ -119,15 +120,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     return printed.join(named, "copy", "left").select(F.col("id").alias(id_col), own)
 
 
-def with_next(docs: DataFrame, id_col: str, pieces: int) -> DataFrame:
+def with_next(docs: DataFrame, id_col: str, pieces: int, ids: DataFrame | None = None) -> DataFrame:
     """``(row, next)``: each row with the one of the next smaller id, the smallest with the largest.
 
     Ids are integers and not null.  Rows are dealt out by ranges of ids, so no
     task sees them all; the first row of a range is also sent to the range
-    before it.
+    before it.  ``ids`` is a table with the same ids that is cheaper to read.
     """
     share = [i / pieces for i in range(1, pieces)]
-    ids = docs.agg(F.percentile_approx(id_col, share or [1.0]).alias("cuts"), F.max(id_col).alias("last")).first()
+    ids = (docs if ids is None else ids).agg(F.percentile_approx(id_col, share or [1.0]).alias("cuts"), F.max(id_col).alias("last")).first()
     ends = np.array(sorted({*(ids["cuts"] or []), ids["last"] or 0}), np.int64)
     columns = docs.columns
 

@@ -66,9 +66,10 @@ def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     with the next document's.
     """
     text = F.coalesce("text", F.lit(""))
-    docs = fingerprints.add_fingerprints(table(spark, folder, "documents").select("doc_id", text.alias("text")))
+    documents = table(spark, folder, "documents")
+    docs = fingerprints.add_fingerprints(documents.select("doc_id", text.alias("text")))
     pieces = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    pairs = fingerprints.with_next(docs, "doc_id", pieces).withColumn("n_chars", F.length("row.text").cast("bigint"))
+    pairs = fingerprints.with_next(docs, "doc_id", pieces, documents).withColumn("n_chars", F.length("row.text").cast("bigint"))
     cut = F.floor(F.col("n_chars") / 3).cast("int")
     edited = F.concat(F.left("row.text", F.col("n_chars").cast("int") - cut), F.left("next.text", cut))
     own = ["row.doc_id", "n_chars", "row.fingerprint", F.col("next.fingerprint").alias("next_fingerprint")]
