@@ -13,7 +13,10 @@ from pyspark import cloudpickle
 
 
 def gunzip_bytes(data: bytes | None) -> bytes | None:
-    """Decompress gzip bytes, including several concatenated members."""
+    """Decompress gzip bytes, including several concatenated members.
+
+    Data that end before a member does are an error, not a shorter text.
+    """
     if data is None:
         return None
     out = []
@@ -23,6 +26,8 @@ def gunzip_bytes(data: bytes | None) -> bytes | None:
         d = zlib.decompressobj(16 + zlib.MAX_WBITS)
         out.append(d.decompress(rest))
         out.append(d.flush())
+        if not d.eof:
+            raise EOFError(f"gzip data of {len(data)} bytes end early")
         rest = d.unused_data
     return b"".join(out)
 
