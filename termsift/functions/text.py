@@ -16,8 +16,9 @@ from termsift.functions.gzip_bytes import gunzip_series
 # A word is a run that starts with a Unicode letter, decimal digit or '_' and
 # continues with letters, decimal digits, nonspacing marks or '_'.  Spaces,
 # tabs, vertical tabs and form feeds that touch a word are absorbed into the
-# match so that they vanish from the stretch of text between two words.
-WORD_PATTERN = r"[ \t\x0B\f]*([\p{L}\p{Nd}_][\p{L}\p{Nd}\p{Mn}_]*)[ \t\x0B\f]*"
+# match so that they vanish from the stretch of text between two words.  A run
+# of spaces is tried from its beginning only, so long ones take linear time.
+WORD_PATTERN = r"(?:(?<![ \t\x0B\f])[ \t\x0B\f]++)?+([\p{L}\p{Nd}_][\p{L}\p{Nd}\p{Mn}_]*+)[ \t\x0B\f]*+"
 
 # Every word is put on a line of its own; the text between words stays on the
 # lines in between.  Splitting on line breaks then yields words and the
@@ -54,7 +55,7 @@ def strip_query(text: Column | str) -> Column:
     Whitespace is ASCII white space, the separators U+001C to U+001F, U+0085
     and every Unicode space separator; queries are tokenized after stripping.
     """
-    return F.regexp_replace(_col(text), r"^[\s\x1c-\x1f\x85\p{Z}]+|[\s\x1c-\x1f\x85\p{Z}]+\z", "")
+    return F.regexp_replace(_col(text), r"^[\s\x1c-\x1f\x85\p{Z}]++|(?<![\s\x1c-\x1f\x85\p{Z}])[\s\x1c-\x1f\x85\p{Z}]++\z", "")
 
 
 def split_lines(text: Column | str) -> Column:
