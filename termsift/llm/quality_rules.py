@@ -95,7 +95,10 @@ def rule_ledger(docs: DataFrame, text_col: str = "text", keep: tuple[str, ...] =
     }
     ledger = measured.select(*own, *(c.cast("bigint").alias(name) for name, c in counts.items()))
     bits = [F.when(F.expr(rule), F.lit(1 << i)).otherwise(0) for i, (_, rule) in enumerate(RULES)]
-    return ledger.withColumn("failed_rules", reduce(Column.bitwiseOR, bits).cast("bigint"))
+    failed = reduce(Column.bitwiseOR, bits).cast("bigint")
+    # Always true. A filter on the ledger stays above a column made with row
+    # numbers; pushed below it, the filter would split the text anew per window.
+    return ledger.withColumn("failed_rules", F.when(F.monotonically_increasing_id() >= 0, failed))
 
 
 def passes(policy: str = "v1") -> Column:

@@ -47,3 +47,11 @@ def test_policies_and_ablations(spark):
     }
     assert {r[0]: tuple(r[1:]) for r in ablations(ledger).collect()} == want
     assert rule_ledger(docs.limit(0)).count() == 0
+
+
+def test_filters_on_the_ledger_do_not_measure_texts_again(spark, capsys):
+    docs = spark.createDataFrame([(i, f"word {i} " * 2000) for i in range(40)], "doc_id int, text string")
+    rule_ledger(docs).where(passes()).explain("simple")
+    filters = [line for line in capsys.readouterr().out.splitlines() if "Filter" in line]
+    assert filters and not any("split(" in line for line in filters)
+    assert keep_good_documents(docs).count() == 0
