@@ -5,8 +5,9 @@ distance of two sketches is at most the number of shingles only one of the
 documents has.  Linked documents are of similar size and differ in at most
 ``d`` shingles, so of any ``d + 1 + spare`` parts of their sketches at least
 ``spare + 1`` agree: a join on (size window, part, 64 bits) meets every link.
-Longer sketches are compared by Hamming distance before the shingle sets
-themselves decide.
+In a part, a shingle flips the bits of its own hash, so only sets with the same
+shingles there agree.  One-bit sketches are compared by Hamming distance before
+the shingle sets themselves decide.
 
 Documents with equal sets are one node from the start.  Parts that many
 documents share (common passages, large groups of near copies) do not make
@@ -30,7 +31,10 @@ from termsift.operators.components import connected_components
 
 # A part shared by more distinct sets than this is compared star-wise.
 SMALL_GROUP = 16
-LEAST_BITS = 2
+# Below this similarity, sketches cut for the worst case have too many empty parts.
+LEAST_PERCENT = 78
+# Join keys made before they are handed on; bounds a task's memory.
+KEYS_AT_ONCE = 1 << 20
 SKETCH = [f"s{i}" for i in range(4)]
 
 
@@ -92,41 +96,62 @@ def _describe(words: int):
     return run
 
 
+def _least_shingles(percent: int) -> int:
+    """How many shingles a part needs to be a join key.
+
+    A single shingle is often a common one, so two are better; but the lower the
+    similarity, the more parts there are and the fewer shingles each has.
+    """
+    per_part = (percent / 100) ** 2 * (100 + percent) / (2 * (100 - percent)) * 6 / 7
+    return 2 if per_part >= 3 else 1
+
+
+def _part_keys(s: np.ndarray, parts: int, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """The parts with at least ``least`` of the sorted hashes, and the XOR of what these hash to."""
+    part = ((s >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
+    starts = np.flatnonzero(np.r_[True, part[1:] != part[:-1]])
+    full = np.diff(np.r_[starts, len(s)]) >= least
+    return part[starts][full], np.bitwise_xor.reduceat(mix(s), starts)[full]
+
+
 def _parts(words: int, percent: int):
-    """The join keys of each distinct set: one per agreeing part of its sketch.
+    """The join keys of each distinct set: one per part of its sketch.
 
-    A part with fewer than ``LEAST_BITS`` set bits says little and is left out.
-    A set with more of those than spare parts also deals its shingles over the parts in other
-    ways, until one leaves enough; its partners meet it there or earlier.
+    Parts with too few shingles are left out.  A set with more of those than
+    spare parts also deals its shingles over the parts in other ways, until one
+    leaves enough; its partners meet it there or earlier.
     """
+    least = _least_shingles(percent) if percent < 100 else 1
+
+    def batch_of(out: list) -> pa.RecordBatch:
+        sizes = [len(x[0]) for x in out]
+        keys = np.concatenate([x[0] for x in out]) if out else np.zeros(0, np.int64)
+        rest = [np.repeat(np.array([x[i] for x in out], t), sizes) for i, t in ((1, np.int64), (2, np.int32), (3, np.int32))]
+        return pa.RecordBatch.from_arrays([pa.array(keys), *map(pa.array, rest)], ["key", "set_id", "deal", "left"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, windows = WordHasher(), SizeWindows(percent)
         for batch in batches:
-            seen, out = set(), []
+            seen, out, waiting = set(), [], 0
             for s in _sets(batch.column(0), hasher, words):
                 if not len(s) or (name := _set_id(s)) in seen:
                     continue
                 seen.add(name)
                 for window, d in windows.of(len(s)):
-                    spare, deal = max(1, d // 6), 0
-                    while d:
-                        parts = d + 1 + spare
-                        dealt = mix(s + np.uint64(deal)) if deal else s
-                        part = ((dealt >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
-                        bits = _parity((part * np.uint64(64) + (dealt & np.uint64(63))).astype(np.int64), parts)
-                        full = np.flatnonzero(np.bitwise_count(bits.view(np.uint64)) >= LEAST_BITS)
-                        place = mix(np.uint64((window << 40) + (deal << 32)) + full.astype(np.uint64))
-                        keys = mix(bits[full].view(np.uint64) + place).view(np.int64)
-                        left = spare - (parts - len(full))
-                        out.append((keys, name, window * 64 + deal, left))
-                        if left >= 0 or deal == 63:
+                    spare = max(1, d // 6)
+                    for deal in range(64 if d else 0):
+                        dealt = np.sort(mix(s + np.uint64(deal))) if deal else s
+                        part, bits = _part_keys(dealt, d + 1 + spare, least)
+                        place = mix(np.uint64((window << 40) + (deal << 32)) + part)
+                        left = len(part) - d - 1
+                        out.append((mix(bits + place).view(np.int64), name, window * 64 + deal, left))
+                        waiting += len(part)
+                        if left >= 0:
                             break
-                        deal += 1
-            sizes = [len(x[0]) for x in out]
-            keys = np.concatenate([x[0] for x in out]) if out else np.zeros(0, np.int64)
-            rest = [np.repeat(np.array([x[i] for x in out], t), sizes) for i, t in ((1, np.int64), (2, np.int32), (3, np.int32))]
-            yield pa.RecordBatch.from_arrays([pa.array(keys), *map(pa.array, rest)], ["key", "set_id", "deal", "left"])
+                if waiting > KEYS_AT_ONCE:
+                    yield batch_of(out)
+                    out, waiting = [], 0
+            yield batch_of(out)
 
     return run
 
@@ -285,8 +310,10 @@ def link_similar_documents(
     reach, named by its smallest id.  A text with fewer words has one shingle,
     the whole text; a text without words (or null) has none and stands alone.
     Rows that repeat an id are kept.  A row without an id is counted but not
-    compared; its component is null.
+    compared; its component is null.  ``percent`` is at least ``LEAST_PERCENT``.
     """
+    if not LEAST_PERCENT <= percent <= 100:
+        raise ValueError(f"percent must be from {LEAST_PERCENT} to 100, not {percent}")
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     id_type = texts.schema["id"].dataType.simpleString()
     columns = "n_shingles bigint, set_id bigint, " + ", ".join(f"{c} bigint" for c in SKETCH)
