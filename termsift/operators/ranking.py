@@ -2,10 +2,10 @@
 
 ``row_number()`` over an unpartitioned window moves every row into one task,
 and a window partitioned by a large group does the same for that group.
-``number_rows`` first stores its input with a reliable checkpoint and counts
-the rows of every group.  Groups up to ``max_group_rows`` rows are numbered
+``number_rows`` first stores its input with a reliable checkpoint.  With
+groups, it counts their rows; those up to ``max_group_rows`` rows are numbered
 with an ordinary partitioned window (one task holds at most that many rows of
-a group).  Larger groups are range-partitioned on ``(group, order)``, sorted
+a group).  Larger groups, and input without groups, are range-partitioned on ``(group, order)``, sorted
 within each partition and checkpointed again, so the partition index and
 position of every row are fixed; a small table of ``(group, partition) -> row
 count`` then gives each partition's offset within its group, and the number is
@@ -47,14 +47,14 @@ def number_rows(
     """
     checkpoint_root(df.sparkSession)
     stored = df.checkpoint(eager=True)
+    if not group_by:
+        return _range_numbers(stored, order_by, group_by, name)
     sizes = stored.groupBy(*group_by).agg(F.count(F.lit(1)).alias("_size"))
     large = sizes.where(F.col("_size") > max_group_rows).select(
         *[F.col(g).alias(f"_large_{i}") for i, g in enumerate(group_by)]
     )
     if not large.limit(1).collect():
         return _window_numbers(stored, order_by, group_by, name)
-    if not group_by:
-        return _range_numbers(stored, order_by, group_by, name)
     cond = [F.col(g).eqNullSafe(F.col(f"_large_{i}")) for i, g in enumerate(group_by)]
     big = stored.join(large, cond, "left_semi")
     small = stored.join(large, cond, "left_anti")

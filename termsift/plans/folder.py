@@ -18,9 +18,12 @@ from termsift.operators import changes as ch
 from termsift.operators import collections as co
 from termsift.operators import cooccurrence as oc
 from termsift.operators import documents as dm
+from termsift.operators import history as hs
 from termsift.operators import index as ix
 from termsift.operators import judgments as jd
 from termsift.operators import learning as lr
+from termsift.operators import pages as pg
+from termsift.operators import phrases as ph
 from termsift.operators import requests as rq
 from termsift.operators import retrieval as rt
 from termsift.operators import similarity as sim
@@ -325,6 +328,21 @@ def query_term_statistics(spark: SparkSession, folder: str) -> DataFrame:
     return an.query_term_statistics(requests(spark, folder), listing(spark, folder))
 
 
+def build_result_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best documents of every logged text and collection, each with its best line."""
+    return pg.build_result_pages(requests(spark, folder), listing(spark, folder))
+
+
+def phrase_search(spark: SparkSession, folder: str) -> DataFrame:
+    """``(query_text, doc_id, n_hits)``: documents that hold a logged text word for word."""
+    return ph.phrase_search(requests(spark, folder), src.file_texts(listing(spark, folder)))
+
+
+def answer_requests_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Every logged request answered from the corpus as it stood when it was made."""
+    return hs.answer_requests_as_of(requests(spark, folder), listing(spark, folder), changes(spark, folder))
+
+
 # -- judgments --------------------------------------------------------------------
 
 
@@ -360,8 +378,8 @@ def dedup_file_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def apply_file_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """The corpus listing after the whole change feed."""
-    return ch.apply_file_changes(listing(spark, folder), changes(spark, folder))
+    """The corpus listing after the whole change feed, stored as a table."""
+    return jb.apply_changes_job(listing(spark, folder), changes(spark, folder), scratch_location(spark, "listing"))
 
 
 def file_change_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -416,6 +434,11 @@ def result_line_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return rs.quarantine_lines(table(spark, folder, "result_lines"))
 
 
+def audit_stored_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Signs of damage per stored run."""
+    return rs.audit_runs(table(spark, folder, "result_lines"))
+
+
 def search_stored_index(spark: SparkSession, folder: str) -> DataFrame:
     """Search the first stored index run for its three most frequent terms."""
     rows = rs.read_result_lines(table(spark, folder, "result_lines")).where(F.col("kind") == "index")
@@ -494,6 +517,13 @@ def incremental_index_update(spark: SparkSession, folder: str) -> DataFrame:
     return jb.incremental_index_update(location, changes(spark, folder))
 
 
+def release_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Release the index of the changed corpus; returns how each logged text's results differ."""
+    location = scratch_location(spark, "released-index")
+    jb.store_index(listing(spark, folder), location)
+    return jb.release_index(location, listing(spark, folder), changes(spark, folder), requests(spark, folder))
+
+
 def compare_indexes(spark: SparkSession, folder: str) -> DataFrame:
     """Entries that differ between the corpus index and the index after the change feed."""
     return jb.compare_indexes(tfidf_index(spark, folder), incremental_index_update(spark, folder))

@@ -9,7 +9,7 @@ raises, and no later stage runs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from termsift.operators import changes as ch
@@ -18,7 +18,7 @@ from termsift.operators import retrieval as rt
 from termsift.plans import corpus as cp
 from termsift.sources import results as rs
 from termsift.sources import store
-from termsift.functions.text import token_pieces
+from termsift.functions.text import strip_query, token_pieces
 from termsift.sources.corpus import corpus_documents, file_texts
 
 
@@ -213,6 +213,62 @@ def incremental_index_update(location: str, changes: DataFrame) -> DataFrame:
     return store.read_current(spark, location, "index")
 
 
+def apply_changes_job(listing: DataFrame, changes: DataFrame, location: str) -> DataFrame:
+    """Store the listing merged with the change feed at ``location``; returns the stored rows."""
+    store.write_version(location, {"listing": ch.apply_file_changes(listing, changes)}, replace=True)
+    return store.read_current(listing.sparkSession, location, "listing")
+
+
+def _first_results(index: DataFrame, terms: DataFrame, suffix: str) -> DataFrame:
+    """``(query_text, n_<suffix>, first_<suffix>, best_<suffix>)``: size, first and ten best documents of each ranking."""
+    parts = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    matches = rt.match_many(index.repartition(parts, "term", "doc_id"), terms, ["query_text"])
+    scores = rt.score_matches(matches, ["query_text"]).checkpoint(eager=True)
+    place = F.row_number().over(Window.partitionBy("query_text").orderBy(*rt.ranking_order()))
+    best = scores.withColumn("place", place).where("place <= 10").groupBy("query_text").agg(
+        F.min_by("doc_id", "place").alias(f"first_{suffix}"), F.collect_list("doc_id").alias(f"best_{suffix}")
+    )
+    return scores.groupBy("query_text").agg(F.count(F.lit(1)).alias(f"n_{suffix}")).join(best, "query_text")
+
+
+def compare_results(before: DataFrame, after: DataFrame, requests: DataFrame) -> DataFrame:
+    """How the ranking of every distinct logged text differs between two indexes.
+
+    ``(query_text, n_before, n_after, first_before, first_after, kept_at_10)``;
+    texts that match nothing have a row too.
+    """
+    texts = requests.select(strip_query("query_text").alias("query_text")).where("query_text != ''").distinct()
+    terms = rt.tokenize_queries(texts, "query_text")
+    report = texts.join(_first_results(before, terms, "before"), "query_text", "left")
+    report = report.join(_first_results(after, terms, "after"), "query_text", "left")
+    kept = F.coalesce(F.size(F.array_intersect("best_before", "best_after")), F.lit(0))
+    return report.select(
+        "query_text",
+        *(F.coalesce(n, F.lit(0)).cast("bigint").alias(n) for n in ("n_before", "n_after")),
+        "first_before",
+        "first_after",
+        F.greatest(kept, F.lit(0)).cast("bigint").alias("kept_at_10"),
+    )
+
+
+def release_index(location: str, listing: DataFrame, changes: DataFrame, requests: DataFrame) -> DataFrame:
+    """Bring the index at ``location`` (see ``store_index``) up to the change feed, with a report.
+
+    Writes the merged listing, the new index and the report of
+    ``compare_results`` beside the current index, and makes them current in one
+    commit at the end.  After a failure the old index is still the current one.
+    """
+    spark = listing.sparkSession
+    paths = {name: store.new_version_path(location, name) for name in ("listing", "index", "report")}
+    ch.apply_file_changes(listing, changes).write.parquet(paths["listing"])
+    index = cp.corpus_index(spark.read.parquet(paths["listing"]))
+    index.repartitionByRange("term", "doc_id").sortWithinPartitions("term", "doc_id").write.parquet(paths["index"])
+    old, new = store.read_current(spark, location, "index"), spark.read.parquet(paths["index"])
+    compare_results(old, new, requests).write.parquet(paths["report"])
+    store.commit_version(spark, location, paths)
+    return store.read_current(spark, location, "report")
+
+
 def compare_indexes(a: DataFrame, b: DataFrame, rel_tol: float = 1e-9) -> DataFrame:
     """``(term, doc_id, status, tfidf_a, tfidf_b)`` for entries that differ."""
     j = a.select("term", "doc_id", F.col("tfidf").alias("tfidf_a")).join(

@@ -11,6 +11,7 @@ import math
 import re
 import unicodedata
 from collections import Counter, defaultdict
+from functools import lru_cache
 
 TOUCHING_SPACE = " \t\x0b\x0c"
 
@@ -24,6 +25,7 @@ def _continues_word(ch: str) -> bool:
     return _starts_word(ch) or unicodedata.category(ch) == "Mn"
 
 
+@lru_cache(maxsize=None)
 def tokenize_line(line: str) -> list[str]:
     pieces: list[tuple[bool, str]] = []
     i, n = 0, len(line)
