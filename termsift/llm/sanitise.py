@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termsift.llm.text_columns import stored, words
+from termsift.llm.text_columns import WORD_CHARACTER, stored, words
 
 # Forms of personal data, in the order in which spans with equal starts are
 # listed.  Each pattern matches in linear time: a run of characters is tried
@@ -97,32 +97,33 @@ def revealing_words(
 ) -> DataFrame:
     """``(term, entity, share, bits)`` of the words that give an entity away.
 
-    ``documents`` is ``(text_key, text)`` without repeated texts and ``entities``
-    the ones with spans.  A word is revealing if at least ``min_share`` of the
-    documents that have it show it within ``reach`` characters of the entity,
+    ``documents`` is ``(text_key, text)``, where repeated texts count once, and
+    ``entities`` the texts with spans, each once.  A word is revealing if at least ``min_share`` of the
+    texts that have it show it within ``reach`` characters of the entity,
     which tells an observer at least ``min_bits`` bits, and if it does so in
     ``min_contexts`` different surroundings (copies of one text count once).
     """
-    spans = entities.select("text_key", "text", F.explode("spans").alias("s"))
-    before = F.substring("text", F.greatest(F.lit(1), F.col("s.start") + 1 - reach), F.least(F.lit(reach), F.col("s.start")))
-    after = F.substring("text", F.col("s.end") + 1, F.lit(reach))
+    spans = entities.select("text_key", F.concat(F.lit(" "), "text", F.lit(" ")).alias("text"), F.explode("spans").alias("s"))
+    # One character more than the reach, which tells whether the word at the rim is whole.
+    before = F.substring("text", F.greatest(F.lit(1), F.col("s.start") + 1 - reach), F.least(F.lit(reach), F.col("s.start")) + 1)
+    after = F.substring("text", F.col("s.end") + 2, F.lit(reach + 1))
+    whole = F.regexp_replace(before, f"^{WORD_CHARACTER}+", ""), F.regexp_replace(after, rf"{WORD_CHARACTER}+\z", "")
     near = spans.select(
         F.col("s.found").alias("entity"),
         "text_key",
         F.xxhash64(F.right(before, F.lit(20)), F.left(after, F.lit(20))).alias("context"),
-        # Words cut at the rim are no words.
-        F.concat(F.slice(words(before), 2, reach), F.slice(words(after), 1, reach)).alias("near"),
+        F.concat(*map(words, whole)).alias("near"),
     )
     pairs = near.select("entity", "text_key", "context", F.explode(F.array_distinct(F.transform("near", _bare))).alias("term"))
     seen = F.count_distinct("context").alias("contexts"), F.count_distinct("text_key").alias("together")
-    pairs = pairs.where("length(term) > 2").groupBy("term", "entity").agg(*seen)
+    pairs = pairs.where("term != ''").groupBy("term", "entity").agg(*seen)
     pairs = stored(pairs.where(F.col("contexts") >= min_contexts), "entity-terms")
-    shown = documents.select(F.explode(F.array_distinct(F.transform(words(F.col("text")), _bare))).alias("term"))
+    shown = documents.select("text_key", F.explode(F.array_distinct(F.transform(words(F.col("text")), _bare))).alias("term"))
     shown = shown.join(pairs.select("term").distinct(), "term", "left_semi")
-    frequency = shown.groupBy("term").agg(F.count(F.lit(1)).alias("documents"))
+    frequency = shown.groupBy("term").agg(F.count_distinct("text_key").alias("documents"))
     known = near.groupBy("entity").agg(F.count_distinct("text_key").alias("with_entity"))
     share = F.col("together") / F.col("documents")
-    everything = documents.agg(F.count(F.lit(1)).alias("everything"))
+    everything = documents.agg(F.count_distinct("text_key").alias("everything"))
     scored = pairs.join(frequency, "term").join(known, "entity").crossJoin(F.broadcast(everything))
     bits = F.log2(share * F.col("everything") / F.col("with_entity"))
     scored = scored.select("term", "entity", share.alias("share"), bits.alias("bits"))
