@@ -26,7 +26,7 @@ FORMS = 3 * 3 * 2 * 4
 SYMBOLS = VOCABULARY + FORMS + 1
 BORDER = SYMBOLS - 1  # stands before the first and after the last word
 
-# Trusted documents used at most, chosen by a hash of their id.
+# Trusted documents to learn from at most, chosen by a hash of their id.
 TRUSTED_DOCUMENTS = 20_000
 # A short text's perplexity says little: it is averaged with this many words
 # of typical trusted text.
@@ -166,8 +166,8 @@ def classify(
     """``(<id_col>, lang, n_words, perplexity, threshold, kept)`` for every row of ``docs``.
 
     ``trusted`` has the ids of trusted documents, in a column named like
-    ``id_col``; up to ``TRUSTED_DOCUMENTS`` of them are used, one half to learn
-    from and the other for the thresholds.  A threshold is the ``quantile`` of
+    ``id_col``; one half of them, but at most ``TRUSTED_DOCUMENTS``, is used to
+    learn from and all others for the thresholds.  A threshold is the ``quantile`` of
     the perplexities in the same language, or in all languages where there are
     fewer than 50 documents (or no language is known).  A text without
     words has the perplexity of typical trusted text.  Without any trusted
@@ -175,16 +175,16 @@ def classify(
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(id_col).alias("id"), F.col(lang_col).cast("string").alias("lang"), F.col(text_col).cast("string").alias("_text"))
-    chosen = trusted.select(F.col(id_col).alias("id")).where("id is not null").distinct()
-    chosen = F.broadcast(stored(chosen.orderBy(F.xxhash64("id"), "id").limit(TRUSTED_DOCUMENTS), "trusted-ids"))
-    to_learn = F.xxhash64(F.lit("half"), "id") % 2 == 0
-    learned = rows.join(chosen.where(to_learn), "id").select(F.col("_text").alias("text"))
+    chosen = stored(trusted.select(F.col(id_col).alias("id")).where("id is not null").distinct(), "trusted-ids")
+    to_learn = chosen.where(F.xxhash64(F.lit("half"), "id") % 2 == 0).orderBy(F.xxhash64("id"), "id").limit(TRUSTED_DOCUMENTS)
+    to_learn = F.broadcast(stored(to_learn, "ids-to-learn-from"))
+    learned = rows.join(to_learn, "id").select(F.col("_text").alias("text"))
     model = spark.sparkContext.broadcast(fit(learned))
     id_type = rows.schema["id"].dataType.simpleString()
     scored = rows.mapInArrow(_score(model), f"id {id_type}, lang string, n_steps bigint, log_probability double")
     scored = stored(scored, "document-scores")
 
-    good = scored.join(chosen.where(~to_learn), "id")
+    good = stored(scored.join(chosen.join(to_learn, "id", "left_anti"), "id"), "trusted-scores")
     typical = good.agg(F.sum("log_probability") / F.sum("n_steps")).first()[0] or 0.0
     mean = (F.col("log_probability") + TYPICAL_WORDS * typical) / (F.col("n_steps") + TYPICAL_WORDS)
     perplexity = F.when(F.col("n_steps") > 1, F.exp(-mean)).otherwise(F.exp(F.lit(-typical))).alias("perplexity")

@@ -5,6 +5,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
+from termsift.llm import perplexity
 from termsift.llm.perplexity import BORDER, SYMBOLS, WordSymbols, classify, fit
 from termsift.plans.catalog import table
 
@@ -48,6 +49,17 @@ def test_tells_labelled_documents_apart(spark, data_dir):
     assert rates[1] > 0.97 and rates[0] < 0.3
 
 
+def test_a_rare_language_has_its_own_threshold(spark, monkeypatch):
+    monkeypatch.setattr(perplexity, "TRUSTED_DOCUMENTS", 200)
+    rng = random.Random(8)
+    text = lambda lang: " ".join(f"{lang}{rng.randrange(40)}" for _ in range(50))
+    langs = ["en"] * 3000 + ["fi"] * 150
+    docs = spark.createDataFrame([(i, text(lang), lang) for i, lang in enumerate(langs)], "doc_id int, text string, lang string")
+    got = classify(docs, docs).groupBy("lang").agg(F.min("threshold"), F.max("threshold"), F.avg(F.col("kept").cast("int"))).collect()
+    limits = {r[0]: r[1] for r in got}
+    assert all(r[1] == r[2] and r[3] > 0.97 for r in got) and limits["en"] < limits["fi"]
+
+
 def test_odd_tables(spark):
     docs = spark.createDataFrame([(None, None, None), (1, "x", "en"), (1, "x", "en")], "doc_id int, text string, lang string")
     assert [r["kept"] for r in classify(docs, docs.limit(0)).collect()] == [True] * 3
