@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termsift.llm import archives as web
-from termsift.llm import byte_pairs, fingerprints, language_model, mixing, passages, perplexity, quality_rules, sanitise, shingle_join
+from termsift.llm import byte_pairs, collocations, filter_audit, fingerprints, language_model, mixing, passages, perplexity, quality_rules, sanitise, shingle_join
 from termsift.plans.catalog import table
 from termsift.session import scratch_location
 
@@ -108,3 +108,13 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 def passages_in_several_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of 50 words or more that a document shares with another."""
     return passages.repeated_passages(table(spark, folder, "documents"))
+
+
+def best_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest collocations of every language."""
+    return collocations.top_collocations(table(spark, folder, "documents"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five filters remove from each language, in every order of them."""
+    return filter_audit.audit_filter_orders(table(spark, folder, "documents"), table(spark, folder, "labels"))
