@@ -8,9 +8,10 @@ what ends there, is how often the node's own phrase occurs, so all shorter
 counts follow from the edges.  A node with a single edge that carries its whole
 flow lies on a path without branches and is merged into the longer phrase.
 
-A phrase can't be more common than its rarest word.  Edges therefore also end
-at words that are too rare, which a table of fixed size tells; where it errs,
-edges are longer than needed, and the counts stay the same.
+A phrase can't be more common than its rarest word or pair of neighbours.  Edges
+therefore also end where the next pair is too rare.  Tables of fixed size tell
+which words and pairs are; where they err, edges are longer than needed, and the
+counts stay the same.
 """
 
 from __future__ import annotations
@@ -28,16 +29,17 @@ from termsift.llm.words import WordHasher, mix
 LONGEST = 5
 # Words of a longest phrase that decide where its counts are added up.
 ROUTE = 3
-# The table of common words has 2 to this power bits.
+# The tables of common words and pairs have 2 to this power bits each.
 TABLE_BITS = 25
 # Bytes of text whose edges are added up before they leave a task.
-COMBINED_BYTES = 1 << 24
+COMBINED_BYTES = 1 << 23
 
 
 def _pieces(docs: DataFrame, text_col: str, lang_col: str) -> DataFrame:
     """``(lang, seed, text)``: texts whose words are parted by single spaces."""
     lang = F.coalesce(F.col(lang_col).cast("string"), F.lit("und"))
-    text = F.regexp_replace(F.col(text_col).cast("string"), "\t[ \t]*| [ \t]+", " ")
+    text = F.col(text_col).cast("string")
+    text = F.when(text.contains("  ") | text.contains("\t"), F.regexp_replace(text, "[ \t]+", " ")).otherwise(text)
     return docs.select(lang.alias("lang"), text.alias("text")).where("text != ''").select("lang", F.xxhash64("lang").alias("seed"), "text")
 
 
@@ -86,24 +88,25 @@ def run_lengths(last: np.ndarray) -> np.ndarray:
     return ends[np.searchsorted(ends, np.arange(len(last)))] - np.arange(len(last)) + 1
 
 
-def _combined(tables: Iterator[tuple[int, pa.Table]]) -> Iterator[pa.RecordBatch]:
-    """Adds up equal rows of about ``COMBINED_BYTES`` of text at a time; the last column counts them."""
+def _added(tables: list[pa.Table]) -> pa.Table:
+    """Equal rows become one; the last column counts them."""
+    table = pa.concat_tables(tables)
+    *keys, n = table.column_names
+    table = table.group_by(keys, use_threads=False).aggregate([(n, "sum")])
+    return table.select([*keys, f"{n}_sum"]).rename_columns([*keys, n])
 
-    def added(held: list[pa.Table]) -> list[pa.RecordBatch]:
-        table = pa.concat_tables(held)
-        *keys, n = table.column_names
-        table = table.group_by(keys, use_threads=False).aggregate([(n, "sum")])
-        return table.select([*keys, f"{n}_sum"]).rename_columns([*keys, n]).to_batches()
 
+def _combined(tables: Iterator[tuple[int, pa.Table]]) -> Iterator[pa.RecordBatch]:
+    """Adds up what about ``COMBINED_BYTES`` of text at a time hold; each table comes with its bytes of text."""
     held, size = [], 0
     for more, table in tables:
-        held.append(table)
+        held.append(_added([table]))
         size += more
         if size > COMBINED_BYTES:
-            yield from added(held)
+            yield from _added(held).to_batches()
             held, size = [], 0
     if held:
-        yield from added(held)
+        yield from _added(held).to_batches()
 
 
 def _places(reader: PieceReader, batch: pa.RecordBatch, row: np.ndarray, first: np.ndarray, words: np.ndarray, **others: np.ndarray) -> tuple[int, pa.Table]:
@@ -135,8 +138,13 @@ def _slots(keys: np.ndarray) -> np.ndarray:
     return (keys >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
 
 
+def _in_table(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    slot = _slots(keys)
+    return (table[slot >> 6] >> (slot & 63)) & 1 == 1
+
+
 def _table_of_common(common: DataFrame) -> np.ndarray:
-    """A bit for each slot that some common word has; at most ``2 ** TABLE_BITS`` bits."""
+    """A bit for each slot that a row has; at most ``2 ** TABLE_BITS`` bits."""
     bits = F.expr("bit_or(shiftleft(1L, cast(slot % 64 as int)))")
     rows = common.groupBy(F.expr("slot div 64").alias("at")).agg(bits.alias("bits")).toArrow()
     table = np.zeros(1 << (TABLE_BITS - 6), np.int64)
@@ -144,12 +152,41 @@ def _table_of_common(common: DataFrame) -> np.ndarray:
     return table
 
 
+def _pairs(key: np.ndarray) -> np.ndarray:
+    """A hash of each word and the one after it; the last is alone."""
+    return mix(key + np.append(mix(key[1:]), np.uint64(0)))
+
+
+def count_pairs(docs: DataFrame, common: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+    """``(pair, slot, n)``: how often two words that may be common stand together, by a hash of both.
+
+    ``common`` holds the ``slot`` of every common word.
+    """
+    held = docs.sparkSession.sparkContext.broadcast(_table_of_common(common))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reader, table = PieceReader(), held.value
+
+        def pairs() -> Iterator[tuple[int, pa.Table]]:
+            for batch in batches:
+                for _, key, left in reader(batch):
+                    known = _in_table(table, key)
+                    both = (left > 1) & known & np.append(known[1:], False)
+                    kinds, counts = np.unique(_pairs(key)[both], return_counts=True)
+                    yield len(reader.hasher.data), pa.table({"pair": kinds.astype(np.int64), "n": counts})
+
+        yield from _combined(pairs())
+
+    found = _pieces(docs, text_col, lang_col).mapInArrow(run, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n"))
+    return found.select("pair", F.shiftrightunsigned("pair", 64 - TABLE_BITS).alias("slot"), "n")
+
+
 def count_edges(docs: DataFrame, common: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
-    """``(lang, route, phrase, n)``: the runs of two to ``LONGEST`` words that start at each place.
+    """``(lang, route, phrase, size, n)``: the runs of two to ``LONGEST`` words that start at each place.
 
-    ``common`` holds the ``slot`` of every word that may be part of a phrase.  A run
-    is shorter than ``LONGEST`` only where a piece or the common words end.  Rows
-    are dealt out by ``route``, the run's first words, and not yet added up.
+    ``common`` holds the ``slot`` of every common pair.  A run is shorter than
+    ``LONGEST`` only where a piece or the common pairs end.  Rows are dealt out by
+    ``route``, the run's first words, and not yet added up.
     """
     held = docs.sparkSession.sparkContext.broadcast(_table_of_common(common))
 
@@ -159,17 +196,16 @@ def count_edges(docs: DataFrame, common: DataFrame, text_col: str = "text", lang
         def edges() -> Iterator[tuple[int, pa.Table]]:
             for batch in batches:
                 for row, key, left in reader(batch):
-                    slot = _slots(key)
-                    known = (table[slot >> 6] >> (slot & 63)) & 1 == 1
-                    # Words up to the next rare one or the end of the piece.
-                    left = np.minimum(left, run_lengths(~np.append(known, False))[:-1] - 1)
-                    first = np.flatnonzero(left > 1)
-                    yield _places(reader, batch, row, first, np.minimum(left[first], LONGEST))
+                    rare = ~_in_table(table, _pairs(key)) | (left == 1)
+                    rare[-1] = True
+                    words = np.minimum(run_lengths(rare), LONGEST)
+                    first = np.flatnonzero(words > 1)
+                    yield _places(reader, batch, row, first, words[first], size=words[first].astype(np.int32))
 
         yield from _combined(edges())
 
-    found = _pieces(docs, text_col, lang_col).mapInArrow(run, "lang string, phrase string, n bigint")
-    return found.select("lang", F.substring_index("phrase", " ", ROUTE).alias("route"), "phrase", "n").repartition("lang", "route")
+    found = _pieces(docs, text_col, lang_col).mapInArrow(run, "lang string, phrase string, size int, n bigint")
+    return found.select("lang", F.substring_index("phrase", " ", ROUTE).alias("route"), "phrase", "size", "n").repartition("lang", "route")
 
 
 def _words_of(phrase: str, k: Column | int) -> Column:
@@ -177,10 +213,6 @@ def _words_of(phrase: str, k: Column | int) -> Column:
     return F.call_function("substring_index", F.col(phrase), F.lit(" "), F.lit(k) if isinstance(k, int) else k)
 
 
-def _size(phrase: str) -> Column:
-    return F.size(F.split(phrase, " "))
-
-
 def _flows(edges: DataFrame, least: int) -> DataFrame:
     """``(lang, phrase, a)``: phrases of two words or more that occur ``least`` times.
 
@@ -188,10 +220,10 @@ def _flows(edges: DataFrame, least: int) -> DataFrame:
     with it, plus what ends there.  The edges of a node of ``ROUTE`` words or more
     are in one partition; only those of shorter nodes meet in a second exchange.
     """
-    edges = edges.groupBy("lang", "route", "phrase").agg(F.sum("n").alias("n"))
-    nodes = F.transform(F.sequence(F.lit(2), _size("phrase")), lambda k: _words_of("phrase", k))
-    flows = edges.select("lang", "route", F.explode(nodes).alias("node"), "n").groupBy("lang", "route", "node").agg(F.sum("n").alias("a"))
-    flows = flows.where((F.col("a") >= least) | (_size("node") < ROUTE))
+    edges = edges.groupBy("lang", "route", "phrase", "size").agg(F.sum("n").alias("n"))
+    nodes = F.transform(F.sequence(F.lit(2), "size"), lambda k: F.struct(_words_of("phrase", k).alias("node"), k.alias("words")))
+    flows = edges.select("lang", "route", F.inline(nodes), "n").groupBy("lang", "route", "node", "words").agg(F.sum("n").alias("a"))
+    flows = flows.where((F.col("a") >= least) | (F.col("words") < ROUTE))
     return flows.groupBy("lang", F.col("node").alias("phrase")).agg(F.sum("a").alias("a")).where(F.col("a") >= least)
 
 
@@ -211,9 +243,10 @@ def mine_collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "
     words = stored(count_words(docs, text_col, lang_col), "word-counts")
     totals = words.groupBy("lang").agg(F.sum("n").alias("n"))
     common = words.where(F.col("n") >= least)
-    phrases = stored(_flows(count_edges(docs, common, text_col, lang_col), least), "common-phrases")
+    pairs = count_pairs(docs, common, text_col, lang_col).where(F.col("n") >= least)
+    phrases = stored(_flows(count_edges(docs, pairs, text_col, lang_col), least), "common-phrases")
 
-    size = _size("phrase")
+    size = F.size(F.split("phrase", " "))
     ends = F.array(_words_of("phrase", size - 1), _words_of("phrase", 1 - size))
     longer = phrases.select("lang", F.explode(ends).alias("phrase"), "a").groupBy("lang", "phrase").agg(F.max("a").alias("longer"))
     kept = phrases.join(longer, ["lang", "phrase"], "left").where("longer is null or longer < a").drop("longer")
