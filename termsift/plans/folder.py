@@ -39,7 +39,7 @@ from termsift.sources import results as rs
 
 
 def listing(spark: SparkSession, folder: str) -> DataFrame:
-    return table(spark, folder, "corpus_files")
+    return src.spread_small_input(table(spark, folder, "corpus_files"))
 
 
 def requests(spark: SparkSession, folder: str) -> DataFrame:
@@ -496,8 +496,9 @@ def rank_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_index_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Store the corpus index as classic text lines; returns the lines."""
-    index = cp.corpus_index(listing(spark, folder))
-    return rs.write_results(index, scratch_location(spark, "index-text"), "index", "text")
+    files = listing(spark, folder)
+    rs.reject_ambiguous_names(src.corpus_documents(files))
+    return rs.write_results(cp.corpus_index(files), scratch_location(spark, "index-text"), "index", "text", check_names=False)
 
 
 def store_index(spark: SparkSession, folder: str) -> DataFrame:
@@ -541,8 +542,8 @@ def cosine_ranked_search(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pseudo_relevance_feedback(spark: SparkSession, folder: str) -> DataFrame:
-    """Ranking of the most requested query after two rounds of expansion."""
-    return rt.pseudo_relevance_feedback(tfidf_index(spark, folder), most_requested_query(spark, folder))
+    """Ranking of the most requested query after two rounds of expansion, over a stored index."""
+    return rt.pseudo_relevance_feedback(store_index(spark, folder), most_requested_query(spark, folder))
 
 
 # -- a table of documents with integer ids --------------------------------------------

@@ -37,9 +37,37 @@ def is_compressed(file_name: Column | str = "file_name") -> Column:
     return name.endswith(".gz")
 
 
+# Bitmaps for repeated ids, each of 32,768 bits (the length that Spark gives them).
+ID_BITMAPS = 1024
+BITMAP_BITS = 32_768
+
+
+def _marked_repeats(listing: DataFrame) -> DataFrame:
+    """``listing`` with ``_repeats``: whether a row's ``file_id`` is listed more than once.
+
+    Ids are looked up by a hash in bitmaps of a fixed total size (4 MB), so a few
+    others are marked too, more of them the more ids repeat.
+    """
+    slot = F.pmod(F.xxhash64("file_id"), F.lit(ID_BITMAPS * BITMAP_BITS))
+    at, in_map = F.shiftright(slot, 15), F.pmod(slot, F.lit(BITMAP_BITS))
+    repeated = listing.groupBy("file_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    maps = repeated.groupBy(at.alias("_at")).agg(F.bitmap_construct_agg(in_map).alias("_bits"))
+    byte = F.substring("_bits", F.shiftright(in_map, 3).cast("int") + 1, F.lit(1))
+    bit = F.call_function("shiftright", F.conv(F.hex(byte), 16, 10).cast("int"), F.pmod(slot, F.lit(8)).cast("int"))
+    marked = listing.join(F.broadcast(maps), at == F.col("_at"), "left")
+    return marked.select(*listing.columns, F.coalesce(bit.bitwiseAND(1) == 1, F.lit(False)).alias("_repeats"))
+
+
 def distinct_files(listing: DataFrame) -> DataFrame:
-    """One row per ``file_id``; repeated listing rows are identical copies."""
-    return listing.dropDuplicates(["file_id"])
+    """One row per ``file_id``; repeated listing rows are identical copies.
+
+    Only files that may be listed again are shuffled with their contents.
+    """
+    marked = _marked_repeats(listing)
+    # Unlike dropDuplicates(), this lets a plan that forks later share the shuffle of what follows.
+    others = [F.any_value(c).alias(c) for c in listing.columns if c != "file_id"]
+    once = marked.where("_repeats").groupBy("file_id").agg(*others)
+    return marked.where("not _repeats").select(once.columns).unionByName(once).select(listing.columns)
 
 
 def visible_files(listing: DataFrame) -> DataFrame:

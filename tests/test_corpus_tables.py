@@ -74,3 +74,18 @@ def test_rank_top_k_is_prefix(spark, folder):
     full = [tuple(r) for r in rt.rank(scores).orderBy("rank").collect()]
     top = [tuple(r) for r in rt.rank_top_k(scores, 7).orderBy("rank").collect()]
     assert top == full[:7]
+
+
+def test_repeated_files_count_once_without_shuffling_the_others(spark):
+    from termsift.sources.corpus import LISTING_COLUMNS, distinct_files
+
+    names = ["a.txt", "b.txt", "c.txt.gz"]
+    rows = [(i, i % 3, f"/d/{i}", names[i % 3], 3, None, f"t{i}".encode()) for i in range(5000)]
+    rows += [r for r in rows if r[0] % 7 == 0] * 2
+    schema = "file_id bigint, collection_id bigint, path string, file_name string, size_bytes bigint, modified_at timestamp, content binary"
+    listing = spark.createDataFrame(rows, schema).repartition(5)
+    got = distinct_files(listing)
+    assert tuple(got.columns) == LISTING_COLUMNS
+    assert sorted(map(tuple, got.collect())) == sorted(set(rows))
+    assert distinct_files(listing.where("file_id = 1")).count() == 1
+    assert distinct_files(listing.limit(0)).count() == 0
