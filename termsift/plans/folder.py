@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from termsift.functions.text import split_lines
 from termsift.operators import answers as an
 from termsift.operators import approx as ap
+from termsift.operators import authority as au
 from termsift.operators import changes as ch
 from termsift.operators import collections as co
 from termsift.operators import cooccurrence as oc
@@ -24,6 +25,7 @@ from termsift.operators import judgments as jd
 from termsift.operators import learning as lr
 from termsift.operators import pages as pg
 from termsift.operators import phrases as ph
+from termsift.operators import proximity as px
 from termsift.operators import requests as rq
 from termsift.operators import retrieval as rt
 from termsift.operators import similarity as sim
@@ -343,6 +345,29 @@ def answer_requests_as_of(spark: SparkSession, folder: str) -> DataFrame:
     return hs.answer_requests_as_of(requests(spark, folder), listing(spark, folder), changes(spark, folder))
 
 
+def proximity_search(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents for every logged text, by how close together its words stand."""
+    return px.proximity_search(requests(spark, folder), listing(spark, folder))
+
+
+def build_query_completions(spark: SparkSession, folder: str) -> DataFrame:
+    """``(prefix, position, completion, n_requests)``, stored for lookup by what has been typed."""
+    return jb.build_query_completions(requests(spark, folder), scratch_location(spark, "completions"))
+
+
+def search_index_in_blocks(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """``(query_text, rank, doc_id, score)``: the ``k`` best documents of every logged text, from a stored index in blocks."""
+    return jb.search_index_in_blocks(listing(spark, folder), requests(spark, folder), scratch_location(spark, "index-in-blocks"), k)
+
+
+# -- web pages --------------------------------------------------------------------
+
+
+def page_authority(spark: SparkSession, folder: str) -> DataFrame:
+    """``(address, n_inlinks, authority)`` of every page and link target."""
+    return au.page_authority(table(spark, folder, "pages"))
+
+
 # -- judgments --------------------------------------------------------------------
 
 

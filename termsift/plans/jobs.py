@@ -12,9 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from termsift.operators import blocks as bl
 from termsift.operators import changes as ch
+from termsift.operators import completions as cm
 from termsift.operators import index as ix
 from termsift.operators import retrieval as rt
+from termsift.operators.requests import stripped_texts
 from termsift.plans import corpus as cp
 from termsift.sources import results as rs
 from termsift.sources import store
@@ -269,6 +272,28 @@ def release_index(location: str, listing: DataFrame, changes: DataFrame, request
     return store.read_current(spark, location, "report")
 
 
+def build_query_completions(requests: DataFrame, location: str, k: int = 10) -> DataFrame:
+    """Store the completions of everything that can be typed, organised by prefix; returns the stored rows."""
+    table = cm.query_completions(requests, k)
+    store.write_version(location, {"completions": table}, sort_by={"completions": ["prefix", "position"]})
+    return store.read_current(requests.sparkSession, location, "completions")
+
+
+def store_index_in_blocks(listing: DataFrame, location: str) -> None:
+    """Store the index with its documents in blocks, and the highest weight of each term and block."""
+    postings = bl.index_in_blocks(cp.corpus_index(listing)).checkpoint(eager=True)
+    order = ["term", "block"]
+    store.write_version(location, {"postings": postings, "bounds": bl.block_bounds(postings)}, sort_by={"postings": order, "bounds": order})
+
+
+def search_index_in_blocks(listing: DataFrame, requests: DataFrame, location: str, k: int = 10) -> DataFrame:
+    """Store an index in blocks at ``location``, then find the ``k`` best documents of every distinct logged text."""
+    spark = listing.sparkSession
+    store_index_in_blocks(listing, location)
+    terms = rt.tokenize_queries(stripped_texts(requests).select("query_text").distinct(), "query_text").checkpoint(eager=True)
+    return bl.search_blocks(store.read_current(spark, location, "postings"), store.read_current(spark, location, "bounds"), terms, k)
+
+
 def compare_indexes(a: DataFrame, b: DataFrame, rel_tol: float = 1e-9) -> DataFrame:
     """``(term, doc_id, status, tfidf_a, tfidf_b)`` for entries that differ."""
     j = a.select("term", "doc_id", F.col("tfidf").alias("tfidf_a")).join(
