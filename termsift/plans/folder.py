@@ -28,9 +28,12 @@ from termsift.operators import phrases as ph
 from termsift.operators import proximity as px
 from termsift.operators import requests as rq
 from termsift.operators import retrieval as rt
+from termsift.operators import revisions as rv
 from termsift.operators import similarity as sim
 from termsift.operators import spelling as sp
+from termsift.operators import trends as tr
 from termsift.operators import vocabulary as vb
+from termsift.operators import wildcards as wc
 from termsift.operators.ranking import top_rows
 from termsift.plans import corpus as cp
 from termsift.plans import jobs as jb
@@ -360,6 +363,17 @@ def search_index_in_blocks(spark: SparkSession, folder: str, k: int = 10) -> Dat
     return jb.search_index_in_blocks(listing(spark, folder), requests(spark, folder), scratch_location(spark, "index-in-blocks"), k)
 
 
+def wildcard_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """``(pattern, term, df)``: index terms that fit patterns made from the logged terms."""
+    patterns = wc.patterns_of_terms(rt.tokenize_queries(requests(spark, folder), "request_id"))
+    return wc.match_wildcards(patterns, document_frequencies(spark, folder)).select("pattern", "term", "df")
+
+
+def query_reformulations(spark: SparkSession, folder: str) -> DataFrame:
+    """``(failed_text, next_text, n_times, n_sessions)``."""
+    return tr.query_reformulations(requests(spark, folder), listing(spark, folder))
+
+
 # -- web pages --------------------------------------------------------------------
 
 
@@ -436,6 +450,11 @@ def document_changes(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def file_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines that each change added and removed."""
+    return rv.file_revisions(listing(spark, folder), changes(spark, folder))
+
+
 def corpus_as_of_midpoint(spark: SparkSession, folder: str) -> DataFrame:
     """The listing as it stood halfway through the change feed's event times."""
     feed = changes(spark, folder)
