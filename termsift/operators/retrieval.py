@@ -144,6 +144,21 @@ def cosine_ranked_search(index: DataFrame, idf: DataFrame, norms: DataFrame, que
     return rank(cos, score="cosine").select("rank", "doc_id", "cosine")
 
 
+def score_both_ways(index: DataFrame, idf: DataFrame, terms: DataFrame) -> DataFrame:
+    """``(query_text, doc_id, sum, cosine)``: scores of ``search`` and ``cosine_ranked_search`` for many queries.
+
+    ``terms`` holds ``(query_text, term, qtf)``.
+    """
+    norms = index.groupBy("doc_id").agg(F.sqrt(F.sum(F.col("tfidf") * F.col("tfidf"))).alias("norm"))
+    known = terms.join(idf.select("term", "idf"), "term").withColumn("weight", F.col("qtf") * F.col("idf"))
+    lengths = known.groupBy("query_text").agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("length"))
+    sums = index.join(known, "term").groupBy("query_text", "doc_id").agg(
+        F.sum(F.col("tfidf") * F.col("qtf")).alias("sum"), F.sum(F.col("tfidf") * F.col("weight")).alias("dot")
+    )
+    cosine = F.col("dot") / (F.col("norm") * F.col("length"))
+    return sums.join(norms, "doc_id").join(lengths, "query_text").select("query_text", "doc_id", "sum", cosine.alias("cosine"))
+
+
 def pseudo_relevance_feedback(
     index: DataFrame, query: str | None, rounds: int = 2, m: int = 10, e: int = 5
 ) -> DataFrame:

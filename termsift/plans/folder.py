@@ -299,6 +299,11 @@ def collection_top_terms(spark: SparkSession, folder: str, k: int = 20) -> DataF
     return co.collection_top_terms(co.collection_index(listing(spark, folder)), k)
 
 
+def retire_collections(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document loses when retired collections leave the corpus."""
+    return jb.retire_collections(scratch_location(spark, "retired"), listing(spark, folder), table(spark, folder, "collections"))
+
+
 # -- request log ------------------------------------------------------------------
 
 
@@ -404,6 +409,11 @@ def evaluate_rankings(spark: SparkSession, folder: str) -> DataFrame:
     return jd.evaluate_rankings(resolved, top)
 
 
+def compare_rankings(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether cosine ranking beats the plain sum of weights, with bounds for chance."""
+    return jb.compare_rankings(scratch_location(spark, "comparison"), listing(spark, folder), table(spark, folder, "judgments"))
+
+
 # -- change feed --------------------------------------------------------------------
 
 

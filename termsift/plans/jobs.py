@@ -16,13 +16,14 @@ from termsift.operators import blocks as bl
 from termsift.operators import changes as ch
 from termsift.operators import completions as cm
 from termsift.operators import index as ix
+from termsift.operators import judgments as jd
 from termsift.operators import retrieval as rt
 from termsift.operators.requests import stripped_texts
 from termsift.plans import corpus as cp
 from termsift.sources import results as rs
 from termsift.sources import store
 from termsift.functions.text import strip_query, token_pieces
-from termsift.sources.corpus import corpus_documents, file_texts
+from termsift.sources.corpus import corpus_documents, file_texts, is_hidden
 
 
 def _refuse_existing(spark, *paths: str) -> None:
@@ -294,6 +295,68 @@ def search_index_in_blocks(listing: DataFrame, requests: DataFrame, location: st
     return bl.search_blocks(store.read_current(spark, location, "postings"), store.read_current(spark, location, "bounds"), terms, k)
 
 
+def retire_collections(location: str, listing: DataFrame, collections: DataFrame) -> DataFrame:
+    """Take retired collections out of a corpus and its index; returns what each document lost.
+
+    ``(doc_id, files_removed, files_left, terms_removed, terms_left)`` per document
+    that lost a file.  Writes the remaining listing, its index and the report
+    beside what is current at ``location``, checks that nothing of the removed
+    files is left, and makes all three current in one commit.
+    """
+    spark = listing.sparkSession
+    retired = collections.where("retired_at is not null").select("collection_id").distinct()
+    paths = {name: store.new_version_path(location, name) for name in ("listing", "index", "report")}
+    listing.join(retired, "collection_id", "left_anti").select(listing.columns).write.parquet(paths["listing"])
+    remaining = spark.read.parquet(paths["listing"])
+    index = cp.corpus_index(remaining)
+    index.repartitionByRange("term", "doc_id").sortWithinPartitions("term", "doc_id").write.parquet(paths["index"])
+
+    gone = retired.withColumn("gone", F.lit(True))
+    visible = listing.where(~is_hidden("file_name")).join(gone, "collection_id", "left").withColumn("kept", F.col("gone").isNull())
+    files = visible.select(F.col("file_name").alias("doc_id"), "file_id", "kept").distinct()
+    counted = files.groupBy("doc_id").agg(F.count_if(~F.col("kept")).alias("files_removed"), F.count_if("kept").alias("files_left"))
+    touched = counted.where("files_removed > 0").checkpoint(eager=True)
+    # Only documents that lost a file are tokenized again.
+    texts = file_texts(listing.join(touched.select(F.col("doc_id").alias("file_name")), "file_name", "left_semi"))
+    texts = texts.join(gone, "collection_id", "left").select("doc_id", F.col("gone").isNull().alias("kept"), F.explode(token_pieces("text")).alias("term"))
+    terms = texts.where("term != ''").groupBy("doc_id", "term").agg(F.max("kept").alias("kept")).checkpoint(eager=True)
+    sizes = terms.groupBy("doc_id").agg(F.count_if(~F.col("kept")).alias("terms_removed"), F.count_if("kept").alias("terms_left"))
+    report = touched.join(sizes, "doc_id", "left").fillna(0, ["terms_removed", "terms_left"])
+    report.write.parquet(paths["report"])
+
+    stale = spark.read.parquet(paths["index"]).join(terms.where(~F.col("kept")), ["doc_id", "term"], "left_semi")
+    if not remaining.join(retired, "collection_id", "left_semi").isEmpty() or not stale.isEmpty():
+        raise RuntimeError(f"files of retired collections are still in the new listing or index of {location}")
+    store.commit_version(spark, location, paths)
+    return store.read_current(spark, location, "report")
+
+
+def compare_rankings(location: str, listing: DataFrame, judgments: DataFrame, resamples: int = 4000, seed: int = 1) -> DataFrame:
+    """Whether cosine ranking beats the plain sum of weights by the judgments; stores and returns the comparison.
+
+    The measures of both rankings per topic are stored too, as ``topics``.  See
+    ``judgments.compare_measures`` for the columns.
+    """
+    spark = listing.sparkSession
+    resolved = jd.resolve_judgments(judgments).checkpoint(eager=True)
+    topics = resolved.select("topic_text", strip_query("topic_text").alias("query_text")).distinct()
+    index = cp.corpus_index(listing).checkpoint(eager=True)
+    idf = ix.inverse_document_frequency(ix.document_frequency(index.withColumnRenamed("tfidf", "tf")), cp.corpus_n_docs(listing))
+    terms = rt.tokenize_queries(topics.select("query_text").distinct(), "query_text")
+    scores = rt.score_both_ways(index, idf, terms).checkpoint(eager=True)
+    measured = []
+    for ranking in ("sum", "cosine"):
+        place = F.row_number().over(Window.partitionBy("query_text").orderBy(*rt.ranking_order(ranking)))
+        top = scores.withColumn("rank", place).where(F.col("rank") <= jd.EVAL_DEPTH).join(topics, "query_text")
+        quality = jd.evaluate_rankings(resolved, top.select("topic_text", "rank", "doc_id"))
+        measured.append(quality.select("topic_text", *(F.col(m).alias(f"{m}_{ranking}") for m in jd.MEASURES)))
+    paths = {name: store.new_version_path(location, name) for name in ("topics", "comparison")}
+    measured[0].join(measured[1], "topic_text").write.parquet(paths["topics"])
+    jd.compare_measures(spark.read.parquet(paths["topics"]), resamples, seed).write.parquet(paths["comparison"])
+    store.commit_version(spark, location, paths)
+    return store.read_current(spark, location, "comparison")
+
+
 def compare_indexes(a: DataFrame, b: DataFrame, rel_tol: float = 1e-9) -> DataFrame:
     """``(term, doc_id, status, tfidf_a, tfidf_b)`` for entries that differ."""
     j = a.select("term", "doc_id", F.col("tfidf").alias("tfidf_a")).join(
