@@ -123,7 +123,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 def with_next(docs: DataFrame, id_col: str, pieces: int, ids: DataFrame | None = None) -> DataFrame:
     """``(row, next)``: each row with the one of the next smaller id, the smallest with the largest.
 
-    Ids are integers and not null.  Rows are dealt out by ranges of ids, so no
+    Ids are integers; rows without one come last.  Rows are dealt out by ranges of ids, so no
     task sees them all; the first row of a range is also sent to the range
     before it.  ``ids`` is a table with the same ids that is cheaper to read.
     """
@@ -134,7 +134,7 @@ def with_next(docs: DataFrame, id_col: str, pieces: int, ids: DataFrame | None =
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            own = batch.column(id_col).to_numpy().astype(np.int64)
+            own = batch.column(id_col).fill_null(np.iinfo(np.int64).min).to_numpy().astype(np.int64)
             piece = np.searchsorted(ends, own)
             first = np.flatnonzero(ends[piece] == own)
             guests = batch.take(pa.array(first))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termsift.llm import archives as web
-from termsift.llm import byte_pairs, collocations, filter_audit, fingerprints, language_model, mixing, passages, perplexity, quality_rules, sanitise, shingle_join
+from termsift.llm import byte_pairs, collocations, filter_audit, language_model, mixing, passages, perplexity, quality_rules, sanitise, shingle_join
 from termsift.plans.catalog import table
 from termsift.session import scratch_location
 
@@ -58,34 +58,6 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
-    """How fingerprints tell an edited document from an unrelated one.
-
-    The last third of each text is replaced by the beginning of the next
-    document's; the fingerprint is compared with that of the edited text and
-    with the next document's.
-    """
-    text = F.coalesce("text", F.lit(""))
-    documents = table(spark, folder, "documents")
-    docs = fingerprints.add_fingerprints(documents.select("doc_id", text.alias("text")))
-    pieces = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    pairs = fingerprints.with_next(docs, "doc_id", pieces, documents).withColumn("n_chars", F.length("row.text").cast("bigint"))
-    cut = F.floor(F.col("n_chars") / 3).cast("int")
-    edited = F.concat(F.left("row.text", F.col("n_chars").cast("int") - cut), F.left("next.text", cut))
-    own = ["row.doc_id", "n_chars", "row.fingerprint", F.col("next.fingerprint").alias("next_fingerprint")]
-    edits = pairs.select(*own, edited.alias("edited"))
-    prints = fingerprints.add_fingerprints(edits, "edited", "edited_fingerprint")
-    return prints.select(
-        "doc_id",
-        "n_chars",
-        F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
-        F.lower(F.hex("fingerprint")).alias("fingerprint"),
-        F.lower(F.hex("edited_fingerprint")).alias("edited_fingerprint"),
-        fingerprints.likeness("fingerprint", "edited_fingerprint").alias("near_edited"),
-        fingerprints.likeness("fingerprint", "next_fingerprint").alias("near_next"),
-    )
-
-
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Archive all pages, then list the captures read back from the archives."""
     archives = scratch_location(spark, "archives")

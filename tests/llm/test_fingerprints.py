@@ -47,3 +47,9 @@ def test_next_row(spark, n, pieces):
     order = sorted(ids, reverse=True)
     assert {tuple(r) for r in got} == {(i, f"t{i}", f"t{j}") for i, j in zip(order, order[1:] + order[:1])}
     assert len(got) == n
+
+
+def test_rows_without_an_id_come_last(spark):
+    docs = spark.createDataFrame([(2, "b"), (None, "none"), (3, "a")], "doc_id long, text string")
+    got = {tuple(r) for r in with_next(docs, "doc_id", 2).select("row.text", "next.text").collect()}
+    assert got == {("a", "b"), ("b", "none"), ("none", "a")}
