@@ -29,8 +29,9 @@ from termsift.llm.text_columns import stored
 from termsift.llm.words import WordHasher, mix, shingles
 from termsift.operators.components import connected_components
 
-# A part shared by more distinct sets than this is compared star-wise.
-SMALL_GROUP = 16
+# A part shared by more distinct sets than this is compared star-wise, so that
+# pairs grow with the members of a part and not with their square.
+SMALL_GROUP = 2
 # Below this similarity, sketches cut for the worst case have too many empty parts.
 LEAST_PERCENT = 78
 # Join keys made before they are handed on; bounds a task's memory.
