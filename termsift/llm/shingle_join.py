@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termsift.llm.text_columns import stored
@@ -285,12 +285,17 @@ def further_pairs(common: DataFrame, labels: DataFrame, sets: DataFrame, near: C
     """Pairs that may be linked only through parts that many sets share.
 
     Those are pairs of sets that both have more common parts than spare ones.
+    They agree in more parts than either can spare, so each set leaves out as many
+    of its commonest parts; the rarest part that two share is always kept.
     Sets of one component need no comparison.  ``sets`` describes the sets, and
     ``near`` is a condition on the descriptions of two, prefixed ``a_`` and
     ``b_``; pairs that fail it are never put out.
     """
     over = common.groupBy("b", "deal").agg(F.count(F.lit(1)).alias("n"), F.min("left").alias("left")).where("n > left")
-    rows = common.join(over.select("b", "deal"), ["b", "deal"], "left_semi").select("key", F.col("b").alias("set_id"))
+    sizes = common.groupBy("key").agg(F.count(F.lit(1)).alias("size"))
+    commonest = Window.partitionBy("b", "deal").orderBy(F.col("size").desc(), "key")
+    rows = common.join(over.select("b", "deal"), ["b", "deal"], "left_semi").join(sizes, "key").withColumn("place", F.row_number().over(commonest))
+    rows = rows.where(F.col("place") > F.col("left")).select("key", F.col("b").alias("set_id"))
     rows = rows.join(labels.toDF("set_id", "label"), "set_id", "left").withColumn("label", F.coalesce("label", "set_id"))
     mixed = rows.groupBy("key").agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x != y").select("key")
     rows = rows.join(mixed, "key", "left_semi")
