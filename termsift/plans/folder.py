@@ -19,6 +19,7 @@ from termsift.operators import changes as ch
 from termsift.operators import collections as co
 from termsift.operators import cooccurrence as oc
 from termsift.operators import documents as dm
+from termsift.operators import expressions as ex
 from termsift.operators import history as hs
 from termsift.operators import index as ix
 from termsift.operators import judgments as jd
@@ -358,6 +359,11 @@ def proximity_search(spark: SparkSession, folder: str) -> DataFrame:
     return px.proximity_search(requests(spark, folder), listing(spark, folder))
 
 
+def common_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """Fixed expressions of the corpus, at their full length."""
+    return ex.common_phrases(listing(spark, folder))
+
+
 def build_query_completions(spark: SparkSession, folder: str) -> DataFrame:
     """``(prefix, position, completion, n_requests)``, stored for lookup by what has been typed."""
     return jb.build_query_completions(requests(spark, folder), scratch_location(spark, "completions"))
