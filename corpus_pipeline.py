@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termsift.llm import byte_pairs, mixing, quality_rules, sanitise, shingle_join
-from termsift.llm.text_columns import stored
 from termsift.plans.catalog import table
+from termsift.session import stored
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from termsift.llm.shingle_join import further_pairs, meet, verified_links
-from termsift.llm.text_columns import stored
 from termsift.llm.words import WordHasher, mix, shingles
 from termsift.operators.components import connected_components
+from termsift.session import stored
 
 WORDS = 5
 PERMUTATIONS = 128
