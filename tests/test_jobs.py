@@ -96,3 +96,21 @@ def test_changes_in_two_batches_equal_one(spark, listing, sf0001):
     two = _rows(ch.present_files(state), ["file_id", "version", "path"])
     one = _rows(ch.apply_file_changes(listing, changes), ["file_id", "version", "path"])
     assert two == one
+
+
+def test_maintained_index_reads_texts_once(spark, scratch):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("binary")
+    def read(content):
+        reads.add(1)
+        return bytes(content)
+
+    rows = [(i, 1, f"/a/{i}.txt", f"{i}.txt", 5, None, b"ka lo") for i in range(6)]
+    schema = "file_id bigint, collection_id bigint, path string, file_name string, size_bytes bigint, modified_at timestamp, content binary"
+    files = spark.createDataFrame(rows, schema).withColumn("content", read("content"))
+    jb._file_counts(ch.listing_state(files)).collect()
+    once = reads.value
+    index = jb.build_maintained_index(files, os.path.join(scratch, "maintained"))
+    assert index.count() == 12
+    assert reads.value == 2 * once
