@@ -115,6 +115,18 @@ def test_blocks_are_left_out(spark):
     assert [r["doc_id"] for r in best] == ["d0039", "d0038", "d0037"]
 
 
+def test_only_the_best_of_each_task_are_shuffled(spark):
+    rows = [("x", i // 50, f"d{i:04}", 1.0 + i % 7) for i in range(1000)]
+    held = spark.createDataFrame(rows, "term string, block bigint, doc_id string, tfidf double")
+    terms = tokenize_queries(spark.createDataFrame([("x",)], "query_text string"), "query_text")
+    best = blocks.best_documents(held, held.selectExpr("'x' query_text", "block").distinct(), terms, 2)
+    plan = best._jdf.queryExecution().executedPlan().toString()
+    # Reading from the top: the scores move once, after each task has cut them.
+    assert plan.count("hashpartitioning(query_text") == 1
+    assert plan.index("hashpartitioning(query_text") < plan.rindex("WindowGroupLimit")
+    assert [r["doc_id"] for r in best.orderBy("rank").collect()] == ["d0006", "d0013"]
+
+
 def test_links_and_addresses():
     page = """<a href="../x?a=1&amp;b=2&copy=3#part">1</a><A title='>' HREF = /y>2</A><!-- <a href="/no"> --><script>'<a href="/no">'</script>
     <a name=z>3</a><a href="mailto:a@b">4</a><abbr href="/no">5</abbr><a href="//other.org">6</a><a href="" href="/no">7</a><a href='?q'>8</a>"""
