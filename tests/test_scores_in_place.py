@@ -1,3 +1,4 @@
+from termsift.operators.proximity import score_whole_matches
 from termsift.operators.retrieval import score_queries
 from termsift.session import stored
 
@@ -11,3 +12,15 @@ def test_matches_are_added_up_without_a_shuffle(spark, capsys):
     scores.explain()
     plan = capsys.readouterr().out
     assert plan.index("HashAggregate") < plan.index("BroadcastHashJoin") < plan.index("Exchange hashpartitioning(doc_id")
+
+
+def test_documents_without_all_terms_are_not_shuffled(spark, capsys):
+    index = spark.createDataFrame([("a", "x", 0.5), ("b", "x", 1.0), ("a", "y", 3.0)], "term string, doc_id string, tfidf double")
+    terms = spark.createDataFrame([("a b b", "a", 1, 2), ("a b b", "b", 2, 2)], "query_text string, term string, qtf long, n_terms int")
+    scores = score_whole_matches(stored(index, "index"), stored(terms, "terms"))
+    assert list(map(tuple, scores.collect())) == [("a b b", "x", 2.5)]
+    capsys.readouterr()
+    scores.explain()
+    plan = capsys.readouterr().out
+    assert plan.index("Filter") < plan.index("BroadcastHashJoin") < plan.index("Exchange hashpartitioning(doc_id")
+    assert "hashpartitioning(query_text" not in plan
