@@ -1,7 +1,9 @@
 from collections import Counter
 
 from termsift.functions.text import token_pieces
+from termsift.operators import collections as co
 from termsift.operators.index import counts_of_documents, counts_of_rows
+from termsift.plans import folder as fq
 from termsift.session import stored
 
 
@@ -23,3 +25,8 @@ def test_documents_of_several_files_are_added_up(spark):
     files = spark.createDataFrame([("x",), ("x",), ("y",), ("empty",)], "doc_id string")
     got = sorted(map(tuple, counts_of_documents(file_counts, files, ["doc_id"]).collect()))
     assert got == [("x", "a", 3), ("x", "b", 1), ("y", "a", 4)]
+
+
+def test_collection_index_tokenizes_the_corpus_once(spark, sf0001):
+    files = co.collection_index(fq.listing(spark, sf0001)).inputFiles()
+    assert any("file-counts" in f for f in files)
