@@ -1,5 +1,6 @@
 from pyspark.sql import functions as F
 
+from termsift.operators import learning as lr
 from termsift.operators import retrieval as rt
 from termsift.plans import folder as fq
 
@@ -21,3 +22,20 @@ def test_reranking_keeps_the_first_results(spark, sf0001, capsys):
     # Only the first results of each task are moved, not every match.
     assert plan.index("Exchange hashpartitioning(query_text") < plan.index("WindowGroupLimit", plan.index("Exchange hashpartitioning(query_text"))
     assert plan.count("hashpartitioning(query_text") == 1
+
+
+def test_classifier_reads_the_index_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("bigint")
+    def counted(collection):
+        seen.add(1)
+        return collection
+
+    rows = [(d % 2, f"term{d % 2}", f"doc{d}", 1.0) for d in range(40)]
+    owned = spark.createDataFrame(rows, "collection_id long, term string, doc_id string, tfidf double")
+    owned = owned.withColumn("collection_id", counted.asNondeterministic()("collection_id"))
+    new = spark.createDataFrame([("term1", "new", 1.0)], "term string, doc_id string, tfidf double")
+    got = {r["doc_id"]: r["predicted_collection_id"] for r in lr.collection_classifier(owned, new).collect()}
+    assert got == {f"doc{d}": d % 2 for d in range(40)} | {"new": 1}
+    assert seen.value == len(rows)
